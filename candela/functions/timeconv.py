@@ -8,22 +8,25 @@ avoids the session zone that ``timestamp_millis`` would apply on a cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a ``timestamp_ntz`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a UTC ``timestamp_ntz``, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", ms, EPOCH)
+    return F.timestamp_add("MILLISECOND", ms, epoch())
 
 
 def timestamp_to_epoch_ms(ts: Column) -> Column:
     """A UTC ``timestamp_ntz`` to epoch milliseconds (bigint)."""
-    return F.timestamp_diff("MILLISECOND", EPOCH, ts).cast("bigint")
+    return F.timestamp_diff("MILLISECOND", epoch(), ts).cast("bigint")
 
 
 def timestamp_to_epoch_us(ts: Column) -> Column:
     """A UTC ``timestamp_ntz`` to epoch microseconds (bigint)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts).cast("bigint")
+    return F.timestamp_diff("MICROSECOND", epoch(), ts).cast("bigint")
 
 
 def utc_date(ts: Column) -> Column:
