@@ -6,7 +6,7 @@ derives them from ``raw_klines`` so it always reflects what is stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.operators import aggregates, diagnostics, movers, series
+from candela.operators import aggregates, diagnostics, movers, series, sketches
 from candela.operators.facts import fact_rows
 from candela.sources.tables import read_raw_klines
 
@@ -98,3 +98,13 @@ def candle_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def close_to_close_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close-to-close percent return within each series."""
     return series.close_to_close_return(read_raw_klines(spark, tables_dir))
+
+
+def approx_move_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of absolute percent change per symbol."""
+    return sketches.approx_move_quantiles(_fact(spark, tables_dir))
+
+
+def approx_active_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct symbols and series per day, with exact row counts."""
+    return sketches.approx_active_symbols_daily(read_raw_klines(spark, tables_dir))
