@@ -41,11 +41,25 @@ QUARANTINE = StructType([
     schemas._f("http_status", schemas.IntegerType()),
     schemas._f("reason", schemas.StringType()),
 ])
+SERIES_CURSORS = StructType([
+    schemas._f("symbol", schemas.StringType(), False),
+    schemas._f("interval", schemas.StringType(), False),
+    schemas._f("last_open_time", schemas.TimestampNTZType()),
+])
+LATEST_CANDLES = StructType([
+    schemas._f("symbol", schemas.StringType(), False),
+    schemas._f("interval", schemas.StringType()),
+    schemas._f("open_time", schemas.TimestampNTZType()),
+    schemas._f("close_price", schemas.PRICE),
+    schemas._f("volume", schemas.VOLUME),
+])
 OTHER_TABLES = {
     "run_events": schemas.RUN_EVENTS,
     "pipeline_runs": schemas.PIPELINE_RUNS,
     "quality_reports": QUALITY_REPORTS,
     "response_quarantine": QUARANTINE,
+    "series_cursors": SERIES_CURSORS,
+    "latest_candles": LATEST_CANDLES,
 }
 ALL_TABLES = {**CANDLE_TABLES, **OTHER_TABLES}
 PARTITION = "open_date"
@@ -74,6 +88,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def require_keys(df: DataFrame, key=schemas.KEY) -> DataFrame:
     """Fail the write's job if any key column is NULL; otherwise pass rows through."""
     bad = F.lit(False)
