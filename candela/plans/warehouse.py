@@ -88,6 +88,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _make_folder(spark: SparkSession, path: str) -> bool:
+    """Create an empty table folder; False if it exists.  Readers supply the schema."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        return False
+    return bool(fs.mkdirs(hpath))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -131,20 +141,14 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def setup(self) -> list[str]:
-        """Create every table that is absent (an empty dataset with its schema).
+        """Create every table that is absent, as an empty folder.
 
         Returns the names of the tables created.
         """
         created = []
-        for name, schema in ALL_TABLES.items():
-            if path_exists(self.spark, self.path(name)):
-                continue
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("ignore")
-            if name in CANDLE_TABLES:
-                writer = writer.partitionBy(PARTITION)
-            writer.parquet(self.path(name))
-            created.append(name)
+        for name in ALL_TABLES:
+            if _make_folder(self.spark, self.path(name)):
+                created.append(name)
         return created
 
     def read(self, name: str, dates: list | None = None) -> DataFrame:
