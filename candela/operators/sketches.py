@@ -28,5 +28,7 @@ def approx_active_symbols_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC open date: approximate distinct symbols and series, exact row count."""
     return raw.groupBy(F.to_date("open_time").alias("open_date")).agg(
         F.approx_count_distinct("symbol", rsd).alias("symbols"),
-        F.approx_count_distinct(F.struct("symbol", "interval"), rsd).alias("series"),
+        # A struct key hashes poorly in the sketch (the same series pairs collide
+        # every day); a 64-bit hash of both fields keeps them apart.
+        F.approx_count_distinct(F.xxhash64("symbol", "interval"), rsd).alias("series"),
         F.count(F.lit(1)).alias("rows"))
