@@ -1,8 +1,10 @@
 """Load planning: cursors, symbol universes, next requests and extraction."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.operators import ingest
+from candela.plans.warehouse import Warehouse, new_work_folder
 from candela.sources import responses as resp
 from candela.sources.tables import read_kline_responses, read_load_settings, read_raw_klines
 
@@ -47,10 +49,20 @@ def catch_up_run_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per landed response with its verdict: ok, empty, malformed or error_status."""
-    scanned = resp.with_verdict(resp.distinct_responses(read_kline_responses(spark, tables_dir)))
-    return scanned.select("response_id", "run_id", "symbol", "interval", "start_time_ms", "candle_limit",
-                          "fetched_at", "http_status", "verdict", "candle_count")
+    """One row per landed response with its verdict: ok, empty, malformed or error_status.
+
+    The scan is staged in a fresh work folder, and responses whose verdict is
+    not ``ok`` are set aside in its ``response_quarantine`` table with the
+    verdict as the reason.
+    """
+    scanned = resp.with_verdict(resp.distinct_responses(read_kline_responses(spark, tables_dir))).select(
+        "response_id", "run_id", "symbol", "interval", "start_time_ms", "candle_limit",
+        "fetched_at", "http_status", "verdict", "candle_count")
+    wh = Warehouse(spark, new_work_folder(spark, "scan"))
+    wh.setup()
+    staged = wh.stage(scanned, "scan")
+    wh.append("response_quarantine", staged.where(F.col("verdict") != "ok").withColumnRenamed("verdict", "reason"))
+    return staged
 
 
 def candle_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import runs
+from candela.plans.load import refresh_ledger
+from candela.plans.warehouse import Warehouse, new_work_folder
 from candela.sources.tables import read_run_events
 
 
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One ledger row per started run with its latest outcome."""
-    return runs.fold_run_ledger(read_run_events(spark, tables_dir))
+    """Fold the run events into the ``pipeline_runs`` ledger table and return it.
+
+    One row per started run with its latest outcome.  The events are copied
+    once per event id into a fresh warehouse, and the ledger is written there.
+    """
+    wh = Warehouse(spark, new_work_folder(spark, "ledger"))
+    wh.setup()
+    wh.append("run_events", runs.distinct_events(read_run_events(spark, tables_dir)))
+    return refresh_ledger(wh)
 
 
 def stale_running_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
