@@ -14,6 +14,15 @@ def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly the wall-clock value of a naive ``datetime``.
+
+    Built from ISO text, so neither the Python process's zone nor the session
+    zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a UTC ``timestamp_ntz``, keeping the milliseconds."""
     return F.timestamp_add("MILLISECOND", ms, epoch())

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela import schemas
+from candela.functions.timeconv import ntz_literal
 from candela.operators.quality import QualityGateError, quality_report
 from candela.operators.runs import COUNTERS, fold_run_ledger
 from candela.plans import upserts
@@ -102,7 +103,7 @@ def insert_if_absent(wh: Warehouse, staged: DataFrame, dates, run_time: dt.datet
     winners = first_offers(staged).withColumn(PARTITION, F.to_date("open_time"))
     stored = wh.read("raw_klines", dates).select(*KEY, PARTITION)
     new = (require_keys(winners.join(stored, on=KEY + [PARTITION], how="left_anti"))
-           .withColumn("created_at", F.lit(run_time).cast("timestamp_ntz")))
+           .withColumn("created_at", ntz_literal(run_time)))
     inserted = wh.stage(new.select(*KEY, *MEASURES, "close_time", "created_at", PARTITION), "inserted")
     wh.append("raw_klines", inserted)
     return inserted
