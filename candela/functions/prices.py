@@ -29,7 +29,3 @@ def percent_change(new: Column, base: Column) -> Column:
     ratio = (n - b) / b
     return F.when(b != 0, F.round(ratio * F.lit(100), 4)).cast(PERCENT)
 
-
-def round_half_away(value: Column, scale: int) -> Column:
-    """Decimal rounding with halves away from zero (Spark's ``round`` is HALF_UP)."""
-    return F.round(value, scale)

@@ -5,7 +5,6 @@ Times are UTC wall-clock values without zone (``timestamp_ntz``).
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -144,5 +143,3 @@ QUALITY_REPORT = StructType([
     _f("check", StringType(), False),
     _f("status", StringType(), False),
 ])
-
-INSERT_FLAG = _f("inserted", BooleanType(), False)
