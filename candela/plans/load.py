@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from candela import schemas
 from candela.functions.timeconv import ntz_literal
-from candela.operators.quality import QualityGateError, quality_report
+from candela.operators.quality import QualityGateError, date_stats, report_from_stats
 from candela.operators.runs import COUNTERS, fold_run_ledger
 from candela.plans import upserts
 from candela.plans.warehouse import PARTITION, Warehouse, require_keys
@@ -110,20 +110,37 @@ def insert_if_absent(wh: Warehouse, staged: DataFrame, dates, run_time: dt.datet
 
 
 def rebuild(wh: Warehouse, run_time: dt.datetime | None = None, dates=None) -> tuple[int, int, int]:
-    """Refresh fact and both marts from raw for ``dates`` (every date when None)."""
+    """Refresh fact, both marts and the check statistics from raw for ``dates`` (every date when None)."""
     run_time = run_time or _now()
     fact = upserts.refresh_fact(wh, dates, run_time)
     hourly = upserts.refresh_mart_hourly(wh, dates, run_time)
     movers = upserts.refresh_mart_top_movers(wh, dates, run_time)
+    refresh_quality_stats(wh, dates)
     return fact, hourly, movers
 
 
+def refresh_quality_stats(wh: Warehouse, dates=None) -> None:
+    """Re-count the check statistics of ``dates`` (every date when None).
+
+    The table has one row per date, so it is merged and rewritten whole.
+    """
+    fresh = date_stats(wh.read("raw_klines", dates), wh.read("fact_price_ohlcv", dates))
+    kept = wh.read("quality_stats")
+    if dates is not None:
+        kept = kept.where(~F.col(PARTITION).isin(list(dates)))
+    else:
+        kept = kept.limit(0)
+    wh.overwrite("quality_stats", wh.stage(kept.unionByName(fresh), "quality-stats"))
+
+
 def run_quality(wh: Warehouse, run_id: int, dates=None) -> list[str]:
-    """Run the report over raw and fact, record it, and return the failed checks."""
-    fact = wh.read("fact_price_ohlcv")
-    scope = None if dates is None else wh.read("fact_price_ohlcv", dates)
-    report = quality_report(wh.read("raw_klines"), fact, duplicate_scope=scope)
-    rows = report.collect()  # one row per check
+    """Refresh the statistics of ``dates``, record the report, and return the failed checks.
+
+    Only the dates a run rewrote are re-counted; the report sums the
+    per-date statistics, so it covers the whole raw and fact tables.
+    """
+    refresh_quality_stats(wh, dates)
+    rows = report_from_stats(wh.read("quality_stats")).collect()  # one row per check
     wh.append("quality_reports", wh.spark.createDataFrame(
         [(run_id, r["ordinal"], r["check"], r["status"]) for r in rows], wh.read("quality_reports").schema))
     return [r["check"] for r in sorted(rows, key=lambda r: r["ordinal"]) if r["status"] == "failed"]

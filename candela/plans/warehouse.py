@@ -9,6 +9,8 @@ Tables and layout:
 * ``run_events`` -- append-only start/finish events of load runs.
 * ``pipeline_runs`` -- the run ledger folded from the events.
 * ``quality_reports`` -- the quality report of every run.
+* ``quality_stats`` -- per open date, the counts the checks need, so a run
+  re-counts only the dates it rewrote.
 
 Parquet has no unique or NOT NULL constraints; they are kept by the writers:
 keys are checked with ``raise_error`` before a write, raw rows are only
@@ -53,6 +55,14 @@ LATEST_CANDLES = StructType([
     schemas._f("close_price", schemas.PRICE),
     schemas._f("volume", schemas.VOLUME),
 ])
+QUALITY_STATS = StructType([
+    schemas._f("open_date", schemas.DateType(), False),
+    schemas._f("raw_rows", schemas.LongType()),
+    schemas._f("fact_rows", schemas.LongType()),
+    schemas._f("null_close", schemas.LongType()),
+    schemas._f("negative_volume", schemas.LongType()),
+    schemas._f("duplicate_keys", schemas.LongType()),
+])
 OTHER_TABLES = {
     "run_events": schemas.RUN_EVENTS,
     "pipeline_runs": schemas.PIPELINE_RUNS,
@@ -60,6 +70,7 @@ OTHER_TABLES = {
     "response_quarantine": QUARANTINE,
     "series_cursors": SERIES_CURSORS,
     "latest_candles": LATEST_CANDLES,
+    "quality_stats": QUALITY_STATS,
 }
 ALL_TABLES = {**CANDLE_TABLES, **OTHER_TABLES}
 PARTITION = "open_date"
