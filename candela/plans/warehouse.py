@@ -93,20 +93,27 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/candela-{purpose}-{uuid.uuid4().hex}"
 
 
-def _make_folder(spark: SparkSession, path: str) -> bool:
-    """Create an empty table folder; False if it exists.  Readers supply the schema."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _make_folder(spark: SparkSession, path: str) -> bool:
+    """Create an empty table folder; False if it exists.  Readers supply the schema."""
+    fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         return False
     return bool(fs.mkdirs(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
@@ -157,11 +164,16 @@ class Warehouse:
         return created
 
     def read(self, name: str, dates: list | None = None) -> DataFrame:
-        """Read a table; with ``dates`` only those ``open_date`` partitions are scanned."""
-        df = self.spark.read.schema(ALL_TABLES[name]).parquet(self.path(name))
-        if dates is not None:
-            df = df.where(F.col(PARTITION).isin(list(dates)))
-        return df
+        """Read a table; with ``dates`` only those ``open_date`` partitions are listed and scanned."""
+        schema = ALL_TABLES[name]
+        if dates is None:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        folders = [f"{self.path(name)}/{PARTITION}={d.isoformat()}" for d in dates]
+        present = [f for f in folders if _exists(self.spark, f)]
+        if not present:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*present)
+                .where(F.col(PARTITION).isin(list(dates))))
 
     def append(self, name: str, df: DataFrame) -> None:
         rows = conform(df, ALL_TABLES[name])

@@ -57,5 +57,7 @@ def test_upserts_read_only_touched_dates(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="candela-plan-"))
     wh.setup()
     load.import_raw(wh, raw_df(spark, GOLDEN))
-    plan = _plan(wh.read("raw_klines", [dt.date(2024, 1, 1)]), "simple")
-    assert "PartitionFilters: [isnotnull(open_date" in plan and "2024-01-01" in plan
+    plan = _plan(wh.read("raw_klines", [dt.date(2024, 1, 1), dt.date(2024, 1, 9)]), "simple")
+    # Only the folder of a touched date that exists is listed, and the scan is pruned to it.
+    assert "InMemoryFileIndex(1 paths)" in plan and "open_date=2024-01-01" in plan
+    assert "PartitionFilters: [" in plan
