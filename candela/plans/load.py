@@ -100,9 +100,14 @@ def offered_dates(staged: DataFrame) -> list:
 
 def insert_if_absent(wh: Warehouse, staged: DataFrame, dates, run_time: dt.datetime) -> DataFrame:
     """Append the winning offer of every key not yet stored; return the inserted rows."""
+    key = KEY + [PARTITION]
     winners = first_offers(staged).withColumn(PARTITION, F.to_date("open_time"))
-    stored = wh.read("raw_klines", dates).select(*KEY, PARTITION)
-    new = (require_keys(winners.join(stored, on=KEY + [PARTITION], how="left_anti"))
+    # Stored keys of the touched dates can be far more than the batch offers;
+    # a semi-join with the offered keys (the small, staged side, which the
+    # planner can broadcast) keeps only the stored keys that matter before
+    # the anti-join.
+    stored = wh.read("raw_klines", dates).select(*key).join(winners.select(*key), on=key, how="left_semi")
+    new = (require_keys(winners.join(stored, on=key, how="left_anti"))
            .withColumn("created_at", ntz_literal(run_time)))
     inserted = wh.stage(new.select(*KEY, *MEASURES, "close_time", "created_at", PARTITION), "inserted")
     wh.append("raw_klines", inserted)
