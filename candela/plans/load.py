@@ -18,6 +18,7 @@ which repairs any stop.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -114,13 +115,34 @@ def insert_if_absent(wh: Warehouse, staged: DataFrame, dates, run_time: dt.datet
     return inserted
 
 
+def concurrently(*steps):
+    """Run independent steps as concurrent Spark jobs; return their results in order.
+
+    Each step submits its own jobs from its own thread, so the scheduler can
+    fill idle slots of one job with tasks of another.  The first error is raised.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
+def refresh_marts(wh: Warehouse, dates, run_time: dt.datetime, with_stats: bool) -> tuple[int, int]:
+    """Refresh both marts (and, if asked, the check statistics) from the fact table, concurrently."""
+    steps = [lambda: upserts.refresh_mart_hourly(wh, dates, run_time),
+             lambda: upserts.refresh_mart_top_movers(wh, dates, run_time)]
+    if with_stats:
+        steps.append(lambda: refresh_quality_stats(wh, dates))
+    results = concurrently(*steps)
+    return results[0], results[1]
+
+
 def rebuild(wh: Warehouse, run_time: dt.datetime | None = None, dates=None) -> tuple[int, int, int]:
     """Refresh fact, both marts and the check statistics from raw for ``dates`` (every date when None)."""
     run_time = run_time or _now()
     fact = upserts.refresh_fact(wh, dates, run_time)
-    hourly = upserts.refresh_mart_hourly(wh, dates, run_time)
-    movers = upserts.refresh_mart_top_movers(wh, dates, run_time)
-    refresh_quality_stats(wh, dates)
+    hourly, movers = refresh_marts(wh, dates, run_time, with_stats=True)
     return fact, hourly, movers
 
 
@@ -169,8 +191,8 @@ def run_load(wh: Warehouse, responses: DataFrame, run_id: int, run_time: dt.date
             if "fact" in stages:
                 out.fact_affected_rows = upserts.refresh_fact(wh, refresh_dates, run_time)
             if "marts" in stages:
-                out.mart_hourly_rows = upserts.refresh_mart_hourly(wh, refresh_dates, run_time)
-                out.mart_top_movers_rows = upserts.refresh_mart_top_movers(wh, refresh_dates, run_time)
+                out.mart_hourly_rows, out.mart_top_movers_rows = refresh_marts(
+                    wh, refresh_dates, run_time, with_stats=False)
         if "quality" in stages:
             out.failed_checks = run_quality(wh, run_id, refresh_dates)
         out.status = "failed" if out.failed_checks else "success"
