@@ -21,8 +21,8 @@ def _warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
     wh = Warehouse(spark, new_work_folder(spark, purpose))
     wh.setup()
     load.import_raw(wh, read_raw_klines(spark, tables_dir))
-    load.rebuild(wh)
-    load_stream.seed_serving_tables(wh)
+    # The serving tables depend only on raw, so they are built alongside fact and marts.
+    load.concurrently(lambda: load.rebuild(wh), lambda: load_stream.seed_serving_tables(wh))
     return wh
 
 
