@@ -175,6 +175,14 @@ class Warehouse:
         return (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*present)
                 .where(F.col(PARTITION).isin(list(dates))))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every table as a temporary view named after it, for ``spark.sql``."""
+        names = []
+        for name in ALL_TABLES:
+            self.read(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def append(self, name: str, df: DataFrame) -> None:
         rows = conform(df, ALL_TABLES[name])
         if name in CANDLE_TABLES:

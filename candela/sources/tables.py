@@ -40,3 +40,12 @@ def read_run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_load_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_settings")
+
+
+def register_views(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
+    """Register the stored tables of a folder as temporary views named after them."""
+    names = []
+    for name in TABLE_SCHEMAS:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

@@ -139,3 +139,14 @@ def test_load_records_run_and_report(spark):
     assert wh.read("quality_reports").where("run_id = 7").count() == 5
     assert sorted(tuple(r) for r in wh.read("raw_klines").select(*KEY).collect()) == sorted(
         tuple(r) for r in wh.read("fact_price_ohlcv").select(*KEY).collect())
+
+
+def test_tables_answer_free_form_sql(spark):
+    from candela.sources.tables import register_views
+    from tests.conftest import data_dir
+    wh = _warehouse(spark)
+    wh.register_views(prefix="wh_")
+    got = spark.sql("SELECT count(*) AS n FROM wh_fact_price_ohlcv WHERE price_change_pct IS NULL").first()["n"]
+    assert got == 1
+    register_views(spark, data_dir("sf0.001"), prefix="stored_")
+    assert spark.sql("SELECT count(*) FROM stored_raw_klines").first()[0] > 0
