@@ -150,3 +150,17 @@ def test_tables_answer_free_form_sql(spark):
     assert got == 1
     register_views(spark, data_dir("sf0.001"), prefix="stored_")
     assert spark.sql("SELECT count(*) FROM stored_raw_klines").first()[0] > 0
+
+
+def test_touched_date_refresh_equals_full_refresh(spark):
+    offered = _offer(spark, ("DDD", [(hour(0), "10", "16", "9", "15", "1"), (hour(30), "1", "2", "0.5", "2", "1")]),
+                     ("AAA", [(hour(6), "105", "108", "104", "106", "10")]))
+    touched = _warehouse(spark)
+    load.run_load(touched, offered, run_id=1, run_time=RUN_TIME)
+    full = _warehouse(spark)
+    load.run_load(full, offered, run_id=1, run_time=RUN_TIME, full_refresh=True)
+    for t in ["raw_klines", "fact_price_ohlcv", "mart_coin_hourly", "mart_top_movers"]:
+        rows = _snapshot(touched, t)
+        assert rows == _snapshot(full, t)
+        keys = [r[:3] for r in rows]
+        assert len(keys) == len(set(keys))
