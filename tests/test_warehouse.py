@@ -164,3 +164,24 @@ def test_touched_date_refresh_equals_full_refresh(spark):
         assert rows == _snapshot(full, t)
         keys = [r[:3] for r in rows]
         assert len(keys) == len(set(keys))
+
+
+def test_repeated_repair_changes_nothing(spark):
+    wh = _warehouse(spark)
+    before = {t: _snapshot(wh, t) for t in ["fact_price_ohlcv", "mart_coin_hourly", "mart_top_movers"]}
+    load.rebuild(wh, dt.datetime(2030, 1, 1))
+    assert {t: _snapshot(wh, t) for t in before} == before
+
+
+def test_table_setup_describes_keys_and_partitions(spark):
+    from candela.jobs import loads
+    from tests.conftest import data_dir
+    rows = loads.warehouse_table_setup(spark, data_dir("sf0.001")).collect()
+    raw = {r["column_name"]: r for r in rows if r["table_name"] == "raw_klines"}
+    assert [raw[c]["key_position"] for c in KEY] == [1, 2, 3]
+    assert not any(raw[c]["nullable"] for c in KEY)
+    assert raw["open_date"]["partition_column"]
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/raw_klines.parquet").count()
+    assert raw["symbol"]["rows"] == stored
+    assert {r["table_name"] for r in rows} >= {"raw_klines", "fact_price_ohlcv", "mart_coin_hourly",
+                                               "mart_top_movers", "pipeline_runs"}
