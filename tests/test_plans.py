@@ -61,3 +61,11 @@ def test_upserts_read_only_touched_dates(spark):
     # Only the folder of a touched date that exists is listed, and the scan is pruned to it.
     assert "InMemoryFileIndex(1 paths)" in plan and "open_date=2024-01-01" in plan
     assert "PartitionFilters: [" in plan
+
+
+def test_symbol_windows_split_a_symbol_by_day(spark):
+    plan = _plan(analytics.moving_avg_5(spark, data_dir("sf0.001")), "simple")
+    # Row-level windows hash-partition by symbol and day bucket; only the small
+    # tail table is windowed per whole symbol.
+    assert "Exchange hashpartitioning(symbol" in plan
+    assert any("_bucket" in line for line in plan.splitlines() if "Exchange hashpartitioning(symbol" in line)
