@@ -5,8 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, decontaminate
-from candela.llm.common import read
+from candela.llm import bpe, decontaminate, language, personal_data, quality, token_counts
+from candela.llm.common import read, remainder
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -28,3 +28,35 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them; ``held_out`` marks the rest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", remainder("doc_id", 5) == 0)
+    model = language.fit(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and places of personal data, and of the words that reveal it."""
+    found = personal_data.find(read(spark, folder, "documents").select("doc_id", "text"))
+    kinds = personal_data.KINDS[:4]
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base = F.filter("spans", lambda x: x["kind"] != "term")
+    counts = [F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labels; ``held_out`` marks the rest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(remainder("doc_id", 3) != 1)
+    scored = quality.score(docs, quality.fit(docs, labels))
+    return scored.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How many unigram tokens every document has."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
