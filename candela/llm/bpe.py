@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from candela.llm.common import with_computed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 600_000
+MEMO_WORDS = 400_000
 MAX_VOCABULARY_BYTES = 64 << 20
 PACK = [struct.Struct(f"<{n}I").pack for n in range(64)]
 

@@ -28,6 +28,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A table of a few numbers per row, marked for broadcast if it has at most ``rows`` of them; else Spark joins by shuffle."""
+    return F.broadcast(ids) if ids.count() <= rows else ids
+
+
 def remainder(column: str, by: int):
     """crc32 of the id as text, modulo ``by``: the same fold on every run and machine."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % by

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, decontaminate, language, personal_data, quality, token_counts
+from candela.llm import bpe, decontaminate, language, near_copies, personal_data, quality, token_counts
 from candela.llm.common import read, remainder
 
 
@@ -43,8 +43,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = personal_data.KINDS[:4]
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     base = F.filter("spans", lambda x: x["kind"] != "term")
-    counts = [F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, kinds), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,10 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """How many unigram tokens every document has."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(read(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other: one row each, with the smallest id of its group."""
+    found = near_copies.groups(read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
