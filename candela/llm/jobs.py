@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, decontaminate, language, near_copies, personal_data, quality, token_counts
+from candela.llm import bpe, decontaminate, language, main_text, near_copies, personal_data, quality, token_counts
 from candela.llm.common import read, remainder
 
 
@@ -67,3 +67,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = near_copies.groups(read(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.extract(read(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -7,7 +7,8 @@ linked if their sets have a Jaccard similarity of at least 0.8.
 2. Each remaining set gets 240 minima of random hash functions, in 40 bands of 6.
    Two sets with a similarity of 0.8 share a band except in 5 of a million cases, more
    similar ones nearly always.
-3. In each bucket of a band, every set is compared in full with one of them, the pivot.
+3. In each bucket of a band, every set is compared in full with one of them, the pivot:
+   the one that meets most others in all its buckets, such as the original of many copies.
 4. Members that stay outside the pivot's component are compared with the other members,
    apart from those that the distances to the pivot rule out.  Jaccard distance is a
    metric: sets whose distances to the pivot differ by more than 0.2 can't be linked.
@@ -147,8 +148,12 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                     .select("id", "n", "first", F.when(F.col("first") == F.col("id"), F.col("bands")).alias("bands")))
 
     members = marked.select("id", "n", F.explode("bands").alias("band"))
-    pivots = stored(members.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size"))
-    members = stored(members.join(pivots, "band").where("id != pivot"))
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
+    members = stored(members.join(sizes, "band"))
+    central = stored(members.groupBy("id").agg(F.sum("size").alias("met")))
+    pivots = stored(members.join(central, "id").groupBy("band").agg(F.max(F.struct("met", (-F.col("id")).alias("id"))).alias("top"))
+                    .select("band", (-F.col("top.id")).alias("pivot")))
+    members = stored(members.drop("size").join(pivots, "band").where("id != pivot"))
     compared = stored(compare(members.select("pivot", "id").distinct(), texts))
     links = as_links(compared)
     more = stored(remaining_pairs(members, compared, components(links)))
