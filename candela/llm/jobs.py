@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, decontaminate, language, main_text, near_copies, personal_data, quality, token_counts
+from candela.llm import (bpe, decontaminate, language, language_model, main_text, near_copies, personal_data, quality, search,
+                         token_counts)
 from candela.llm.common import read, remainder
 
 
@@ -72,3 +73,16 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every stored web page."""
     return main_text.extract(read(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best, by BM25, for every document whose id is divisible by 50; it is itself one of them."""
+    docs = read(spark, folder, "documents")
+    return search.top_k(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by word frequencies and by a recurrent language model, learned from nine tenths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score(docs, docs.where(remainder("doc_id", 10) != 0))
+    return scored.withColumn("held_out", remainder("doc_id", 10) == 0)

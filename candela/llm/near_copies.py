@@ -10,9 +10,10 @@ linked if their sets have a Jaccard similarity of at least 0.8.
 3. In each bucket of a band, every set is compared in full with one of them, the pivot:
    the one that meets most others in all its buckets, such as the original of many copies.
 4. Members that stay outside the pivot's component are compared with the other members,
-   apart from those that the distances to the pivot rule out.  Jaccard distance is a
-   metric: sets whose distances to the pivot differ by more than 0.2 can't be linked.
-   So no link inside a bucket is lost, and large groups of copies take one comparison each.
+   apart from pairs that can't be linked.  Jaccard distance is a metric, so the distances
+   of linked sets to the pivot differ by 0.2 at most.  And linked sets have most shingles
+   in common, so a set with many shingles of its own has no link.  No link inside a bucket
+   is lost, and most members of large groups of copies take one comparison each.
 5. Components are found by alternating large-star and small-star.
 
 Texts without words, and null texts, have an empty set and are linked with nothing.
@@ -124,15 +125,37 @@ def as_links(pairs: DataFrame) -> DataFrame:
     return pairs.where(LINKED).select(F.greatest("pivot", "id").alias("high"), F.least("pivot", "id").alias("low"))
 
 
-def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of bucket members in different components that the comparison with their pivot doesn't rule out."""
+def shared_sizes(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per document that has any, how many of its shingles no other of the given documents has (``own``)."""
+    chosen = texts.join(small(stored(ids)), "id", "left_semi")
+    sets = with_computed(chosen, "text", [StructField("items", ArrayType(LongType()))], lambda: lambda texts: [[shingles(x).view(np.int64) for x in texts]])
+    single = sets.select("id", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("documents"), F.min("id").alias("id"))
+    return single.where("documents = 1").groupBy("id").agg(F.count("*").alias("own"))
+
+
+def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of bucket members in different components that could still be linked.
+
+    Ruled out are pairs whose distances to the pivot differ too much, and those
+    where one set has too few shingles that any other member has at all.
+    """
     root = lambda name: roots.select(F.col("high").alias(name), F.col("low").alias(f"{name}_root"))
-    known = (members.join(compared, ["pivot", "id"]).join(root("id"), "id", "left").join(root("pivot"), "pivot", "left")
-             .select("band", "id", "n", (1 - F.col("shared") / F.col("together")).alias("far"),
-                     F.coalesce("id_root", "id").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root")))
-    known = stored(known)
-    outside = known.where("root != pivot_root").select("band", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "far", "root")])
-    return (known.join(outside, "band").where("root != root_2 and abs(far - far_2) <= 0.2 + 1e-9 and least(n, n_2) >= 0.8 * greatest(n, n_2) - 1e-6")
+    known = stored(members.join(compared, ["pivot", "id"]).join(root("id"), "id", "left").join(root("pivot"), "pivot", "left")
+                   .select("band", "id", "n", (1 - F.col("shared") / F.col("together")).alias("far"),
+                           F.coalesce("id_root", "id").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root")))
+    split = stored(known.groupBy("band").agg(F.count("*").alias("size"), F.max(F.col("root") != F.col("pivot_root")).alias("outside"),
+                                              F.min("n").alias("least")).where("outside and size > 1").select("band", "least"))
+    known = stored(known.join(split, "band"))
+    # Without the sets that turn out to have no link, others may have more shingles of their own.
+    for _ in range(2):
+        own = stored(shared_sizes(known.select("id").distinct(), texts))
+        known = stored(known.drop("common").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+                       .where("180 * common >= 80 * (n + least)"))
+    known = stored(known.join(stored(known.groupBy("id").agg(F.collect_set("band").alias("bands"))), "id"))
+    outside = known.where("root != pivot_root").select("band", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "far", "root", "common", "bands")])
+    return (known.join(outside, "band")
+            .where("root != root_2 and abs(far - far_2) <= 0.2 + 1e-9 and 180 * least(common, common_2) >= 80 * (n + n_2)"
+                   " and band = array_min(array_intersect(bands, bands_2))")  # once for a pair, however many bands it shares
             .select(F.least("id", "id_2").alias("pivot"), F.greatest("id", "id_2").alias("id")).distinct()
             .join(compared.select("pivot", "id"), ["pivot", "id"], "left_anti")
             .join(compared.select(F.col("id").alias("pivot"), F.col("pivot").alias("id")), ["pivot", "id"], "left_anti"))
@@ -156,7 +179,7 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     members = stored(members.drop("size").join(pivots, "band").where("id != pivot"))
     compared = stored(compare(members.select("pivot", "id").distinct(), texts))
     links = as_links(compared)
-    more = stored(remaining_pairs(members, compared, components(links)))
+    more = stored(remaining_pairs(members, compared, components(links), texts))
     roots = components(links.unionByName(as_links(compare(more, texts))))
     return (marked.join(roots.select(F.col("high").alias("first"), F.col("low").alias("root")), "first", "left")
             .select("id", "n", F.coalesce("root", "first").alias("component")))
