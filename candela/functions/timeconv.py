@@ -28,14 +28,23 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, epoch())
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one UTC ``timestamp_ntz`` to another.
+
+    The difference of two such values is an interval; unlike ``timestamp_diff``
+    it never passes through the session time zone and its clock changes.
+    """
+    return ((end - start).cast("interval second").cast("decimal(20,6)") * F.lit(1_000_000)).cast("bigint")
+
+
 def timestamp_to_epoch_ms(ts: Column) -> Column:
     """A UTC ``timestamp_ntz`` to epoch milliseconds (bigint)."""
-    return F.timestamp_diff("MILLISECOND", epoch(), ts).cast("bigint")
+    return F.floor(timestamp_to_epoch_us(ts) / F.lit(1000)).cast("bigint")
 
 
 def timestamp_to_epoch_us(ts: Column) -> Column:
     """A UTC ``timestamp_ntz`` to epoch microseconds (bigint)."""
-    return F.timestamp_diff("MICROSECOND", epoch(), ts).cast("bigint")
+    return micros_between(epoch(), ts)
 
 
 def utc_date(ts: Column) -> Column:

@@ -13,15 +13,16 @@ from candela.functions.timeconv import timestamp_to_epoch_us
 def exact_mean(total: Column, count: Column, scale: int) -> Column:
     """Mean ``total / count`` rounded to ``scale`` places, halves away from zero.
 
-    Spark sizes a decimal quotient by the operands' declared precision.  For
-    totals below 1e20 and counts below 1e10 the operands are narrowed so the
-    quotient carries 18 places before the final rounding (no double-rounding
-    in practice); larger inputs fall back to the full-width 8-place quotient.
+    Whole part and places come from divisions without remainder, and the last
+    remainder decides the rounding, so the result is exact at every size.
     """
-    narrow = total.cast("decimal(28,8)") / count.cast("decimal(10,0)")
-    wide = total.cast("decimal(38,8)") / count.cast("decimal(20,0)")
-    fits = (F.abs(total) < F.lit("100000000000000000000").cast("decimal(21,0)")) & (count < F.lit(10 ** 10))
-    return F.when(count > 0, F.when(fits, F.round(narrow, scale)).otherwise(F.round(wide, scale)))
+    n, size = count.cast("decimal(20,0)"), F.abs(total).cast("decimal(38,8)")
+    rest = size % n
+    scaled = rest * F.lit(10**scale)
+    last = scaled % n
+    places = ((scaled - last) / n).cast("decimal(38,0)") + F.when(2 * last >= n, 1).otherwise(0)
+    mean = ((size - rest) / n).cast(f"decimal(38,{scale})") + (places / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean)).cast(f"decimal(38,{scale})")
 
 
 def latest_first_key(open_time: str = "open_time", tie: str = "interval") -> Column:

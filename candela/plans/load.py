@@ -18,6 +18,7 @@ which repairs any stop.
 """
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -55,8 +56,8 @@ def _now() -> dt.datetime:
 
 def record_event(wh: Warehouse, run_id: int, kind: str, status: str, when: dt.datetime,
                  counters=(0, 0, 0, 0), error: str | None = None) -> None:
-    """Append one start or finish event; its id is derived from the run id and kind."""
-    event_id = run_id * 2 + (1 if kind == "finish" else 0)
+    """Append one start or finish event.  Every attempt of a run has events of its own, so a later success counts."""
+    event_id = uuid.uuid4().int >> 65
     row = (event_id, run_id, kind, when, status, *[int(c) if c is not None else None for c in counters], error)
     wh.append("run_events", wh.spark.createDataFrame([row], schemas.RUN_EVENTS))
 
@@ -84,8 +85,8 @@ def import_raw(wh: Warehouse, raw: DataFrame) -> int:
 
 
 def stage_offers(wh: Warehouse, responses: DataFrame) -> DataFrame:
-    """Decode each distinct response's candles (strict) and stage them."""
-    offered = offers(responses, strict=True).select(
+    """Decode the candles of all responses (strict) and stage them; landing copies change no winner."""
+    offered = offers(responses, strict=True, copies=True).select(
         *KEY, *MEASURES, "close_time", "fetched_at", "response_id", "position")
     return wh.stage(offered, "offers")
 
@@ -186,7 +187,8 @@ def run_load(wh: Warehouse, responses: DataFrame, run_id: int, run_time: dt.date
             dates = offered_dates(staged)
             out.dates = dates
             out.raw_inserted_rows = insert_if_absent(wh, staged, dates, run_time).count()
-        refresh_dates = None if full_refresh else (dates or [])
+        # A stage that runs without the extract step covers every stored date.
+        refresh_dates = None if full_refresh or dates is None else dates
         if refresh_dates != []:
             if "fact" in stages:
                 out.fact_affected_rows = upserts.refresh_fact(wh, refresh_dates, run_time)

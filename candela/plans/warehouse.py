@@ -20,6 +20,7 @@ overwrite, which replaces only the dates present in the written data.  It is
 not atomic across dates, so one load job writes a warehouse at a time.
 """
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,8 @@ OTHER_TABLES = {
     "quality_stats": QUALITY_STATS,
 }
 ALL_TABLES = {**CANDLE_TABLES, **OTHER_TABLES}
+# Small tables that are always rewritten whole, each time as a new version.
+REWRITTEN = {"pipeline_runs", "series_cursors", "latest_candles", "quality_stats"}
 PARTITION = "open_date"
 
 
@@ -104,6 +107,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's versions whose write has finished."""
+    fs, hpath = _fs(spark, path)
+    folders = [status.getPath().toString() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [f for f in folders if "/version-" in f and _exists(spark, f"{f}/_SUCCESS")]
+
+
 def _make_folder(spark: SparkSession, path: str) -> bool:
     """Create an empty table folder; False if it exists.  Readers supply the schema."""
     fs, hpath = _fs(spark, path)
@@ -166,6 +176,9 @@ class Warehouse:
     def read(self, name: str, dates: list | None = None) -> DataFrame:
         """Read a table; with ``dates`` only those ``open_date`` partitions are listed and scanned."""
         schema = ALL_TABLES[name]
+        if name in REWRITTEN:
+            versions = _complete_versions(self.spark, self.path(name))
+            return self.spark.read.schema(schema).parquet(max(versions, default=self.path(name)))
         if dates is None:
             return self.spark.read.schema(schema).parquet(self.path(name))
         folders = [f"{self.path(name)}/{PARTITION}={d.isoformat()}" for d in dates]
@@ -197,7 +210,12 @@ class Warehouse:
          .partitionBy(PARTITION).parquet(self.path(name)))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        conform(df, ALL_TABLES[name]).write.mode("overwrite").parquet(self.path(name))
+        """Replace a small table: write a new version beside the old one.
+
+        Readers take the latest complete version, so a write that stops half
+        way leaves the table as it was.
+        """
+        conform(df, ALL_TABLES[name]).write.parquet(f"{self.path(name)}/version-{time.time_ns():020d}")
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back.
