@@ -2,7 +2,7 @@
 
 Each task treats its documents as a corpus.  It collects the distinct words (the
 matches of the split pattern) that it has not met before and applies every merge
-to all of them at once, in rank order.  An inverted index from merged pair to
+to large sets of them at once, in rank order.  An inverted index from merged pair to
 positions leads straight to the places that a merge touches, and only their
 neighbours are looked up again.  Documents are then put together from the ids of
 their words.  Nothing is shuffled, so a frequent word or a hot source does no harm.
@@ -24,7 +24,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from candela.llm.common import with_computed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
+REPLAY_WORDS = 20_000
 MAX_VOCABULARY_BYTES = 64 << 20
 PACK = [struct.Struct(f"<{n}I").pack for n in range(64)]
 
@@ -42,12 +43,17 @@ def parse_ranks(raw: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, raw.splitlines()) if token}
 
 
-def places_of_pairs(text: bytes, starts: list[int], ranks: dict[bytes, int]) -> dict[int, list[int]]:
-    """Where each two-byte token of the vocabulary lies inside a word, by rank."""
+def pair_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The rank of each pair of bytes, or -1."""
     table = np.full(1 << 16, -1, np.int32)
     for token, rank in ranks.items():
         if len(token) == 2:
             table[token[0] << 8 | token[1]] = rank
+    return table
+
+
+def places_of_pairs(text: bytes, starts: list[int], table: np.ndarray) -> dict[int, list[int]]:
+    """Where each two-byte token of the vocabulary lies inside a word, by rank."""
     letters = np.frombuffer(text, np.uint8).astype(np.int32)
     found = table[letters[:-1] << 8 | letters[1:]]
     found[np.array(starts, int) - 1] = -1
@@ -58,7 +64,7 @@ def places_of_pairs(text: bytes, starts: list[int], ranks: dict[bytes, int]) ->
     return {r: at.tolist() for r, at in zip(rank.tolist(), np.split(order, first[1:]))}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+def replay_merges(words: list[bytes], ranks: dict[bytes, int], table: np.ndarray) -> list[list[int]]:
     """The ids of each word, with every merge applied to all words in rank order.
 
     The words lie in one buffer, each followed by a stop.  ``after[i]`` is where
@@ -79,7 +85,7 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
         stop += len(word) + 1
         after[stop] = 0
 
-    places = defaultdict(list, places_of_pairs(text, starts, ranks))
+    places = defaultdict(list, places_of_pairs(text, starts, table))
     size = {rank: 2 for rank in places}
     waiting = sorted(places)
     while waiting:
@@ -121,7 +127,8 @@ class Encoder:
     """Encodes lists of texts to packed little-endian 32-bit ids; keeps the ids of words met before."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.memo, self.words = ranks, {}, regex.compile(PATTERN).findall
+        self.ranks, self.table = ranks, pair_table(ranks)
+        self.memo, self.words = {}, regex.compile(PATTERN).findall
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [self.words(text) if text else [] for text in texts]
@@ -131,7 +138,9 @@ class Encoder:
         raw = [word.encode() for word in new]
         parts = [(word, piece) for word, piece in zip(new, raw) if piece not in self.ranks]
         ids = {word: [self.ranks[piece]] for word, piece in zip(new, raw) if piece in self.ranks}
-        ids.update(zip((word for word, _ in parts), replay_merges([piece for _, piece in parts], self.ranks)))
+        for i in range(0, len(parts), REPLAY_WORDS):
+            some = parts[i : i + REPLAY_WORDS]
+            ids.update(zip((word for word, _ in some), replay_merges([piece for _, piece in some], self.ranks, self.table)))
         self.memo.update((word, PACK[len(found)](*found) if len(found) < 64 else np.array(found, "<u4").tobytes()) for word, found in ids.items())
         return [b"".join([self.memo[word] for word in words]) for words in split]
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField
 
 from candela.llm.common import with_computed
 
-MEMO_STRETCHES = 500_000
+MEMO_STRETCHES = 250_000
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
 
