@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from candela.plans.warehouse import new_work_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # ASCII letters in lower case; every other byte, so every other character of UTF-8 text, stays as it is.
 LOWER = bytes(range(256)).lower()
 
@@ -70,5 +70,6 @@ def with_computed(df: DataFrame, column: str, fields: list[StructField], start,
                 made = compute(part.column(column).to_pylist())
                 arrays = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(run, schema)

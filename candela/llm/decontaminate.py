@@ -20,7 +20,7 @@ from candela.llm.common import LOWER, with_computed
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # Every ASCII character that is no digit and no letter becomes a space.
 TO_WORDS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in LOWER[:128]) + LOWER[128:]
 

@@ -32,7 +32,7 @@ from candela.llm.components import components
 
 SHINGLE = 4
 BANDS, ROWS = 40, 6
-MEMO_WORDS = 200_000
+MEMO_WORDS = 100_000
 FACTORS, SHIFTS = np.random.default_rng(7).integers(0, 1 << 32, (2, BANDS * ROWS, 1), np.uint32)
 FACTORS |= np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -13,6 +13,7 @@ All counts cover all documents.  Null texts count as empty; redacted, they stay
 
 import re
 from collections import Counter
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -146,20 +147,26 @@ def find(docs: DataFrame, text: str = "text", name: str = "spans", terms: DataFr
     """``docs`` plus the spans of personal data in each text, by kind and place, in code points."""
     terms = stored((revealing_terms(docs, text) if terms is None else terms).select("term"))
     fields = [StructField(name, ArrayType(SPAN))]
-    result = with_computed(docs, text, fields, lambda: lambda texts: [[entities(x) for x in texts]])
-    for block in blocks(terms):
+    result = None
+    for block in chain(blocks(terms), [frozenset()]):
+        if result is not None and not block:
+            break
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
-        def start(shared=shared):
-            def words(content):
-                if not content or shared.value.isdisjoint(WORDS.findall(content.lower())):
-                    return []
-                return [("term", *m.span()) for m in WORDS.finditer(content) if m[0].lower() in shared.value]
+        def start(shared=shared, first=result is None):
+            def spans(content):
+                base = entities(content) if first else []
+                if not content or not shared.value or shared.value.isdisjoint(WORDS.findall(content.lower())):
+                    return base
+                return base + [("term", *m.span()) for m in WORDS.finditer(content) if m[0].lower() in shared.value]
 
-            return lambda texts: [[words(x) for x in texts]]
+            return lambda texts: [[spans(x) for x in texts]]
 
-        more = with_computed(result, text, [StructField("_terms", fields[0].dataType)], start)
-        result = more.withColumn(name, F.concat(name, "_terms")).drop("_terms")
+        if result is None:
+            result = with_computed(docs, text, fields, start)
+        else:
+            more = with_computed(result, text, [StructField("_terms", fields[0].dataType)], start)
+            result = more.withColumn(name, F.concat(name, "_terms")).drop("_terms")
     return result
 
 
