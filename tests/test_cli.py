@@ -3,6 +3,7 @@
 import tempfile
 
 from candela.__main__ import main
+from candela.plans.warehouse import Warehouse
 from tests.conftest import data_dir
 
 
@@ -16,7 +17,7 @@ def test_load_command_loads_and_records_the_run(spark):
     warehouse = tempfile.mkdtemp(prefix="candela-cli-wh-")
     landing = f"{data_dir('sf0.001')}/kline_responses.parquet"
     code = main(["load", "--warehouse", warehouse, "--landing", landing, "--run-id", "1"], spark)
-    run = spark.read.parquet(f"{warehouse}/pipeline_runs").first()
+    run = Warehouse(spark, warehouse).read("pipeline_runs").first()
     # Exit code 2 means a failed quality gate, recorded in the ledger after the writes.
     assert (code, run["status"]) in {(0, "success"), (2, "failed")}
     assert run["raw_inserted_rows"] > 0
