@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from candela.plans.warehouse import new_work_folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # ASCII letters in lower case; every other byte, so every other character of UTF-8 text, stays as it is.
 LOWER = bytes(range(256)).lower()
 
@@ -38,6 +40,16 @@ def remainder(column: str, by: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % by
 
 
+def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Lower the session's size limit of Arrow batches to ``size``; a lower limit stays.
+
+    Each task holds a batch on the JVM side and again in its Python worker, and both keep that memory for later tasks.
+    """
+    now = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(BATCH_SETTING))
+    if not 0 < now <= size:
+        spark.conf.set(BATCH_SETTING, size)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES):
     """Cut a batch so that one slice holds about ``limit`` bytes of text, or a single longer row."""
     sizes = pa.compute.binary_length(batch.column(column)).to_pylist()
@@ -59,6 +71,7 @@ def with_computed(df: DataFrame, column: str, fields: list[StructField], start,
     to one list of values per field; a list holds about ``limit`` bytes.  Existing columns of those names are
     replaced.  All other columns pass through untouched.
     """
+    limit_batches(df.sparkSession, max(limit, BATCH_BYTES))
     kept = df.drop(*[f.name for f in fields])
     schema = StructType(kept.schema.fields + fields)
     types, names = [to_arrow_type(f.dataType) for f in fields], schema.names

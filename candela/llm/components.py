@@ -25,12 +25,17 @@ def small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
 
 
+def all_stars(links: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or linked to one centre only."""
+    ends = (links.select(F.col("high").alias("node"), F.lit(1).alias("up"))
+            .unionByName(links.select(F.col("low").alias("node"), F.lit(0).alias("up"))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return not nodes.where("ups > 1 or ups = 1 and least = 0").agg(F.count("*")).first()[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """From pairs ``low`` < ``high`` to one row (``high``, ``low``) for each node but the smallest: the node and the smallest of its component."""
-    state = lambda table: table.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
     links = stored(links.select("high", "low").distinct())
-    before, now = None, state(links)
-    while before != now:
+    while not all_stars(links):
         links = stored(small_star(stored(large_star(links))))
-        before, now = now, state(links)
     return links

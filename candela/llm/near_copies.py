@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from candela.llm.common import LOWER, slices, small, stored, with_computed
+from candela.llm.common import LOWER, limit_batches, slices, small, stored, with_computed
 from candela.llm.components import components
 
 SHINGLE = 4
@@ -96,6 +96,7 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (``pivot``, ``id``) with their exact similarity: sizes of the sets' intersection and union."""
+    limit_batches(pairs.sparkSession)
     involved = small(stored(pairs.select("id").union(pairs.select("pivot")).distinct()))
     texts = texts.join(involved, "id", "left_semi")
     both = (pairs.join(texts, "id").withColumnRenamed("text", "text_1")
@@ -178,9 +179,9 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                     .select("band", (-F.col("top.id")).alias("pivot")))
     members = stored(members.drop("size").join(pivots, "band").where("id != pivot"))
     compared = stored(compare(members.select("pivot", "id").distinct(), texts))
-    links = as_links(compared)
-    more = stored(remaining_pairs(members, compared, components(links), texts))
-    roots = components(links.unionByName(as_links(compare(more, texts))))
+    roots = components(as_links(compared))
+    more = stored(remaining_pairs(members, compared, roots, texts))
+    roots = components(roots.unionByName(as_links(compare(more, texts))))
     return (marked.join(roots.select(F.col("high").alias("first"), F.col("low").alias("root")), "first", "left")
             .select("id", "n", F.coalesce("root", "first").alias("component")))
 
