@@ -108,3 +108,8 @@ def approx_move_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_active_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct symbols and series per day, with exact row counts."""
     return sketches.approx_active_symbols_daily(read_raw_klines(spark, tables_dir))
+
+
+def daily_vwap(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
+    """Volume-weighted average close and total volume per symbol and UTC day."""
+    return aggregates.daily_vwap(read_raw_klines(spark, tables_dir), interval)

@@ -79,3 +79,15 @@ def blended_symbols(raw: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("interval")).alias("intervals"),
         F.sum("n").alias("candle_count"))
         .where(F.col("interval_count") >= 2))
+
+
+def daily_vwap(raw: DataFrame, interval: str = "1h") -> DataFrame:
+    """Volume-weighted average close and total volume per symbol and UTC day, over the candles of one interval.
+
+    Candles without a close or a positive volume have no weight; the total counts every volume.
+    """
+    traded = F.col("close_price").isNotNull() & (F.col("volume") > 0)
+    weight = F.when(traded, F.col("volume").cast("double"))
+    return (raw.where(F.col("interval") == interval).groupBy("symbol", F.to_date("open_time").alias("open_date"))
+            .agg((F.sum(F.col("close_price").cast("double") * weight) / F.sum(weight)).alias("vwap"),
+                 F.sum("volume").cast("decimal(38,8)").alias("total_volume")))

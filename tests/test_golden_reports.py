@@ -93,3 +93,12 @@ def test_mixed_intervals_blend_in_symbol_order(spark):
     prev = {r["interval"]: r["previous_close_price"] for r in hist.collect()}
     # Within a symbol, rows are ordered by open time, then interval label ("1d" < "1h").
     assert prev == {"1d": None, "1h": Decimal("150")}
+
+
+def test_daily_vwap_weighs_closes_by_traded_volume(spark):
+    raw = raw_df(spark, [("AAA", 0, 1, 1, 1, 10, 1), ("AAA", 1, 1, 1, 1, 20, 3), ("AAA", 2, 1, 1, 1, None, 5),
+                         ("AAA", 3, 1, 1, 1, 99, -2), ("AAA", 4, 1, 1, 1, 99, None), ("AAA", 48, 1, 1, 1, 7, 0),
+                         ("BBB", 0, 1, 1, 1, 5, None), ("BBB", 0, 1, 1, 1, 8, 4, "1d")])
+    found = {(r["symbol"], r["open_date"]): (r["vwap"], r["total_volume"]) for r in aggregates.daily_vwap(raw).collect()}
+    assert found == {("AAA", hour(0).date()): (17.5, Decimal(7)), ("AAA", hour(48).date()): (None, Decimal(0)),
+                     ("BBB", hour(0).date()): (None, None)}
