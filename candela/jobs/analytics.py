@@ -113,3 +113,8 @@ def approx_active_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFra
 def daily_vwap(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
     """Volume-weighted average close and total volume per symbol and UTC day."""
     return aggregates.daily_vwap(read_raw_klines(spark, tables_dir), interval)
+
+
+def market_beta(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
+    """How strongly each symbol moves with the whole market."""
+    return aggregates.market_beta(_fact(spark, tables_dir), interval)

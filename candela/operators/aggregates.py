@@ -91,3 +91,19 @@ def daily_vwap(raw: DataFrame, interval: str = "1h") -> DataFrame:
     return (raw.where(F.col("interval") == interval).groupBy("symbol", F.to_date("open_time").alias("open_date"))
             .agg((F.sum(F.col("close_price").cast("double") * weight) / F.sum(weight)).alias("vwap"),
                  F.sum("volume").cast("decimal(38,8)").alias("total_volume")))
+
+
+def market_beta(fact: DataFrame, interval: str = "1h") -> DataFrame:
+    """Slope and correlation of each symbol's percent changes against the market's mean change at the same open time.
+
+    Both are NULL where the market's change never varies; the correlation also where the symbol's own never does.
+    """
+    moves = (fact.where((F.col("interval") == interval) & F.col("price_change_pct").isNotNull())
+             .select("symbol", "open_time", F.col("price_change_pct").alias("own")))
+    market = moves.groupBy("open_time").agg(exact_mean(F.sum("own"), F.count("own"), 8).alias("market"))
+    x, y = F.col("market").cast("double"), F.col("own").cast("double")
+    varies = lambda name: F.min(name) < F.max(name)
+    return (moves.join(market, "open_time").groupBy("symbol")
+            .agg(F.count("*").alias("candle_count"),
+                 F.when(varies("market"), F.try_divide(F.covar_pop(y, x), F.var_pop(x))).alias("beta"),
+                 F.when(varies("market") & varies("own"), F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x))).alias("correlation")))

@@ -102,3 +102,11 @@ def test_daily_vwap_weighs_closes_by_traded_volume(spark):
     found = {(r["symbol"], r["open_date"]): (r["vwap"], r["total_volume"]) for r in aggregates.daily_vwap(raw).collect()}
     assert found == {("AAA", hour(0).date()): (17.5, Decimal(7)), ("AAA", hour(48).date()): (None, Decimal(0)),
                      ("BBB", hour(0).date()): (None, None)}
+
+
+def test_market_beta_of_symbols_that_move_twice_as_much_or_not_at_all(spark):
+    raw = raw_df(spark, [(sym, h, 100, 200, 1, 100 + k * move, 1) for h, move in enumerate([1, -2, 4]) for sym, k in [("AAA", 2), ("BBB", 1), ("CCC", 0)]]
+                 + [("DDD", 9, 100, 101, 99, 101, 1)])
+    found = {r["symbol"]: (r["candle_count"], *(None if x is None else round(x, 6) for x in (r["beta"], r["correlation"])))
+             for r in aggregates.market_beta(fact_rows(raw)).collect()}
+    assert found == {"AAA": (3, 2.0, 1.0), "BBB": (3, 1.0, 1.0), "CCC": (3, 0.0, None), "DDD": (1, None, None)}
