@@ -7,11 +7,12 @@ vocabulary.  All other words share one output, and split its probability by thei
 counts; a word that training never saw counts a tenth.  So the model gives every text
 a proper probability, however rare its words.
 
-The network is written in numpy.  Its replicas train on separate shares of the
-documents, by backpropagation through ``WINDOW`` words with the state carried from one
-window to the next, and their weights are averaged after each round.  Training reads
-``TRAIN_SHARE`` of the documents, a fixed part that grows with the corpus; the counts
-cover all.  Scoring carries the state through the whole of each document.
+The network is written in numpy.  Training reads every word of every text, once per
+round.  The texts become chunks of symbols, and replicas train on separate chunks, by
+backpropagation through ``WINDOW`` words with the state carried from one window to the
+next.  Their number grows with the corpus, and each holds a few chunks at a time.  After
+each round their weights are averaged, by how many words each has read.  Scoring
+carries the state through the whole of each document.
 
 A text without words, or a null one, consists of its end only.
 """
@@ -31,10 +32,12 @@ END = b"\n"
 CLASSES = 48
 HIDDEN = 24
 WINDOW = 16
-STREAMS = 32
+STREAMS = 256
+CHUNK_WORDS = 1 << 18
 REPLICAS = 6
+REPLICA_WORDS = 5_000_000
+BLOCK = 4096
 ROUNDS = 2
-TRAIN_SHARE = 48
 HEAD = 100_000
 MEMO_COUNTS = 400_000
 SCORE_BYTES = 16 << 20
@@ -134,7 +137,7 @@ class Network:
             states.append(state)
             saved.append((*kept, started))
         logs, back = self.outputs(np.concatenate(states), targets.ravel(), total)
-        back, carried = back.reshape(len(before), -1, HIDDEN), 0
+        back, carried, inputs = back.reshape(len(before), -1, HIDDEN), 0, []
         for t in range(len(before) - 1, -1, -1):
             old, symbols, reset, keep, new, mixed, started = saved[t]
             grad = (back[t] + carried) * ~started[:, None]
@@ -142,27 +145,36 @@ class Network:
             d_keep = grad * (old - new) * keep * (1 - keep)
             d_reset = d_new * mixed * reset * (1 - reset)
             d_mixed = np.concatenate([d_reset, d_keep, d_new * reset], 1)
-            np.add.at(total["input"], symbols, np.concatenate([d_reset, d_keep, d_new], 1))
+            inputs.append(np.concatenate([d_reset, d_keep, d_new], 1))
             total["state"] += old.T @ d_mixed
             carried = grad * keep + d_mixed @ w["state"].T
+        order = np.argsort(before, axis=None, kind="stable")
+        present, first = np.unique(before.ravel()[order], return_index=True)
+        total["input"][present] = np.add.reduceat(np.concatenate(inputs[::-1])[order], first)
         return -logs.sum(), total, state
 
-    def train(self, symbols: np.ndarray, rate: float = 0.01):
-        """One pass over a stream of symbols, cut into parallel streams, with Adam."""
-        length = len(symbols) // STREAMS
-        if length < 2:
-            return
-        table = symbols[: length * STREAMS].reshape(STREAMS, length).T
-        state = np.zeros((STREAMS, HIDDEN), np.float32)
+    def train(self, chunks, rate: float = 0.01) -> int:
+        """One pass over chunks of symbols, each cut into parallel streams, with Adam; returns how many words were predicted."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for turn, start in enumerate(range(0, length - 1, WINDOW), 1):
-            targets = table[start + 1 : start + 1 + WINDOW]
-            _, gradients, state = self.gradients(state, table[start : start + len(targets)], targets)
-            for name, gradient in gradients.items():
-                gradient /= targets.size
-                mean[name] += 0.1 * (gradient - mean[name])
-                square[name] += 0.01 * (gradient**2 - square[name])
-                self.weights[name] -= rate * mean[name] / (1 - 0.9**turn) / (np.sqrt(square[name] / (1 - 0.99**turn)) + 1e-6)
+        turn = words = 0
+        for symbols in chunks:
+            count = len(symbols) - 1
+            streams = max(1, min(STREAMS, int(count**0.5) // 2))  # small chunks have fewer, so that the weights change often enough
+            length, longer = divmod(count, streams)
+            # The first streams are longer by one word, if the words don't divide evenly.
+            starts = np.arange(streams) * length + np.minimum(np.arange(streams), longer)
+            state = np.zeros((streams, HIDDEN), np.float32)
+            windows = [(at, min(WINDOW, length - at), streams) for at in range(0, length, WINDOW)] + [(length, 1, longer)] * (longer > 0)
+            for turn, (at, size, wide) in enumerate(windows, turn + 1):
+                places = starts[:wide] + np.arange(at, at + size)[:, None]
+                _, gradients, state = self.gradients(state[:wide], symbols[places], symbols[places + 1])
+                for name, gradient in gradients.items():
+                    gradient /= streams * WINDOW
+                    mean[name] += 0.1 * (gradient - mean[name])
+                    square[name] += 0.01 * (gradient**2 - square[name])
+                    self.weights[name] -= rate * mean[name] / (1 - 0.9**turn) / (np.sqrt(square[name] / (1 - 0.99**turn)) + 1e-6)
+            words += count
+        return words
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log probability of each text of symbols, with the state carried from its start to its end."""
@@ -192,29 +204,66 @@ class Network:
         return result
 
 
+def chunks_of(docs: DataFrame, text: str, numbers: dict[bytes, int]) -> DataFrame:
+    """All texts as symbols, packed into chunks of whole texts; each chunk starts with the end of a text."""
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+
+    def run(batches):
+        number, held, size = shared.value.get, [], 0
+        table = lambda: pa.RecordBatch.from_arrays([pa.array([np.concatenate([np.zeros(1, np.uint16), *held]).tobytes()], pa.binary())], names=["symbols"])
+        for batch in batches:
+            for part in slices(batch, text):
+                for content in part.column(text).to_pylist():
+                    held.append(np.array([number(word, 1) for word in words_of(content)], np.uint16))
+                    size += len(held[-1])
+                    if size >= CHUNK_WORDS:
+                        yield table()
+                        held, size = [], 0
+        if held:
+            yield table()
+
+    return docs.select(text).mapInArrow(run, "symbols binary")
+
+
+def averaged(replicas: DataFrame) -> DataFrame:
+    """The mean of each block of weights over all replicas, by the words that each has read."""
+    def run(batches):
+        sums, words = {}, Counter()
+        for batch in batches:
+            for block, n, values in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[block] = sums.get(block, 0) + n * np.frombuffer(values, np.float32).astype(float)
+                words[block] += n
+        means = [(total / words[block]).astype(np.float32).tobytes() for block, total in sums.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(means, pa.binary())], names=["block", "weights"])
+
+    return replicas.repartition("block").mapInArrow(run, "block long, weights binary")
+
+
 def train(docs: DataFrame, text: str, numbers: dict[bytes, int], counts: np.ndarray) -> Network:
-    """Fit replicas on separate shares of the documents and average their weights, ``ROUNDS`` times."""
+    """Fit replicas on separate chunks of all documents and average their weights, ``ROUNDS`` times."""
     context = docs.sparkSession.sparkContext
-    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(TRAIN_SHARE)) == 0).repartition(REPLICAS)
-    network, shared_numbers = Network(counts), context.broadcast(numbers)
+    chunks, network = stored(chunks_of(docs, text, numbers)), Network(counts)
+    replicas = max(REPLICAS, int(counts.sum()) // REPLICA_WORDS)
     for _ in range(ROUNDS):
         shared = context.broadcast(network)
 
         def run(batches, shared=shared):
-            number, own = shared_numbers.value.get, shared.value
-            symbols = [np.array([0, *(number(word, 1) for word in words_of(x))], np.int32)
-                       for batch in batches for part in slices(batch, text) for x in part.column(text).to_pylist()]
-            if symbols:
-                own.train(np.concatenate(symbols))
-                names = list(own.weights)
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([own.weights[k].tobytes() for k in names], pa.binary())], names=["name", "weights"])
-
-        # At most REPLICAS times the network's fixed size comes back.
-        found: dict[str, list[np.ndarray]] = {}
-        for name, weights in sample.mapInArrow(run, "name string, weights binary").collect():
-            found.setdefault(name, []).append(np.frombuffer(weights, np.float32))
-        for name, replicas in found.items():
-            network.weights[name] = np.mean(replicas, axis=0).reshape(network.weights[name].shape)
+            own = shared.value
+            words = own.train(np.frombuffer(x.as_buffer(), np.uint16) for batch in batches for x in batch.column("symbols"))
+            if words:
+                flat = np.concatenate([own.weights[k].ravel() for k in sorted(own.weights)])
+                blocks = [flat[at : at + BLOCK].tobytes() for at in range(0, len(flat), BLOCK)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int64()), pa.array([words] * len(blocks), pa.int64()), pa.array(blocks, pa.binary())],
+                                                 names=["block", "words", "weights"])
+
+        # The network's fixed size comes back, however many replicas there are.
+        found = averaged(chunks.repartition(replicas).mapInArrow(run, "block long, words long, weights binary")).collect()
+        if found:
+            flat, at = np.concatenate([np.frombuffer(row.weights, np.float32) for row in sorted(found)]), 0
+            for name in sorted(network.weights):
+                shape = network.weights[name].shape
+                network.weights[name] = flat[at : at + network.weights[name].size].reshape(shape)
+                at += network.weights[name].size
     return network
 
 

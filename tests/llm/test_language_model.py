@@ -54,3 +54,12 @@ def test_probabilities_add_up_and_odd_rows(spark):
     assert 10 ** found[3].score + sum(10 ** found[i].score for i in (0, 1, 2, 5)) <= 1
     assert lm.score(docs.limit(0), training).count() == 0
     assert lm.score(docs, training.limit(0)).count() == 7
+
+
+def test_every_text_and_word_is_learned_from(spark):
+    docs = spark.createDataFrame([(i, "tick tock " * 1000) for i in range(30)], "doc_id long, text string")
+    found = lm.score(docs, docs).first()
+    assert found.score > 0.9 * found.base_score  # only the network knows that the words take turns
+
+    words = lm.Network(np.ones(100)).train([np.zeros(1, np.uint16), np.arange(50, dtype=np.uint16), np.arange(5000, dtype=np.uint16) % 90])
+    assert words == 49 + 4999
