@@ -64,8 +64,8 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents are near copies of each other: one row each, with the smallest id of its group."""
-    found = near_copies.groups(read(spark, folder, "documents"))
+    """Which documents are near copies of each other, by shingles of four words: one row each, with the smallest id of its group."""
+    found = near_copies.groups(read(spark, folder, "documents"), size=4)
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
 

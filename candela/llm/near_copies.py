@@ -1,6 +1,6 @@
 """Near-duplicate detection: MinHash candidates, confirmed on the full sets, joined into components.
 
-A document is the set of its distinct ``SHINGLE``-word shingles.  Two documents are
+A document is the set of its distinct shingles of ``size`` words, ``SHINGLE`` by default.  Two documents are
 linked if their sets have a Jaccard similarity of at least 0.8.
 
 1. Documents with equal sets collapse into the one with the smallest id.
@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 from candela.llm.common import LOWER, limit_batches, slices, small, stored, with_computed
 from candela.llm.components import components
 
-SHINGLE = 4
+SHINGLE = 5
 BANDS, ROWS = 40, 6
 MEMO_WORDS = 100_000
 FACTORS, SHIFTS = np.random.default_rng(7).integers(0, 1 << 32, (2, BANDS * ROWS, 1), np.uint32)
@@ -51,7 +51,7 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit hashes; a text with fewer words is one shingle."""
     words = (text or "").encode().translate(LOWER).split()
     hashes = np.array([HASHES[word] for word in words], np.uint64)
@@ -83,18 +83,18 @@ def bands(items: np.ndarray) -> list[int]:
     return (keys * MIX).view(np.int64).tolist()
 
 
-def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
+def signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Per document its set's size, a digest of the whole set and its band keys."""
     fields = [StructField("n", LongType()), StructField("digest", BinaryType()), StructField("bands", ArrayType(LongType()))]
 
     def compute(texts):
-        sets = [shingles(x) for x in texts]
+        sets = [shingles(x, size) for x in texts]
         return [len(x) for x in sets], [xxhash.xxh3_128_digest(x.tobytes()) for x in sets], [bands(x) for x in sets]
 
     return with_computed(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", fields, lambda: compute).drop("text")
 
 
-def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Pairs (``pivot``, ``id``) with their exact similarity: sizes of the sets' intersection and union."""
     limit_batches(pairs.sparkSession)
     involved = small(stored(pairs.select("id").union(pairs.select("pivot")).distinct()))
@@ -109,8 +109,8 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 shared, union = [], []
                 for one, two in zip(part.column("text_1").to_pylist(), part.column("text_2").to_pylist()):
                     if two != last:
-                        last, pivot = two, shingles(two)
-                    items = shingles(one)
+                        last, pivot = two, shingles(two, size)
+                    items = shingles(one, size)
                     shared.append(len(np.intersect1d(items, pivot, assume_unique=True)))
                     union.append(len(items) + len(pivot) - shared[-1])
                 yield pa.RecordBatch.from_arrays([part.column("pivot"), part.column("id"), pa.array(shared, pa.int64()), pa.array(union, pa.int64())],
@@ -126,15 +126,15 @@ def as_links(pairs: DataFrame) -> DataFrame:
     return pairs.where(LINKED).select(F.greatest("pivot", "id").alias("high"), F.least("pivot", "id").alias("low"))
 
 
-def shared_sizes(ids: DataFrame, texts: DataFrame) -> DataFrame:
+def shared_sizes(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Per document that has any, how many of its shingles no other of the given documents has (``own``)."""
     chosen = texts.join(small(stored(ids)), "id", "left_semi")
-    sets = with_computed(chosen, "text", [StructField("items", ArrayType(LongType()))], lambda: lambda texts: [[shingles(x).view(np.int64) for x in texts]])
+    sets = with_computed(chosen, "text", [StructField("items", ArrayType(LongType()))], lambda: lambda texts: [[shingles(x, size).view(np.int64) for x in texts]])
     single = sets.select("id", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("documents"), F.min("id").alias("id"))
     return single.where("documents = 1").groupBy("id").agg(F.count("*").alias("own"))
 
 
-def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Pairs of bucket members in different components that could still be linked.
 
     Ruled out are pairs whose distances to the pivot differ too much, and those
@@ -149,7 +149,7 @@ def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame, t
     known = stored(known.join(split, "band"))
     # Without the sets that turn out to have no link, others may have more shingles of their own.
     for _ in range(2):
-        own = stored(shared_sizes(known.select("id").distinct(), texts))
+        own = stored(shared_sizes(known.select("id").distinct(), texts, size))
         known = stored(known.drop("common").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
                        .where("180 * common >= 80 * (n + least)"))
     known = stored(known.join(stored(known.groupBy("id").agg(F.collect_set("band").alias("bands"))), "id"))
@@ -162,11 +162,11 @@ def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame, t
             .join(compared.select(F.col("id").alias("pivot"), F.col("pivot").alias("id")), ["pivot", "id"], "left_anti"))
 
 
-def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE) -> DataFrame:
     """Per document (``id``): ``n`` distinct shingles and ``component``, the smallest id that links lead to."""
     docs = docs.where(F.col(key).isNotNull())
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(signatures(texts, "id", "text").dropDuplicates(["id"]))
+    signed = stored(signatures(texts, "id", "text", size).dropDuplicates(["id"]))
     equal = stored(signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     marked = stored(signed.join(equal, "digest", "left").withColumn("first", F.coalesce("first", "id"))
                     .select("id", "n", "first", F.when(F.col("first") == F.col("id"), F.col("bands")).alias("bands")))
@@ -178,15 +178,15 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     pivots = stored(members.join(central, "id").groupBy("band").agg(F.max(F.struct("met", (-F.col("id")).alias("id"))).alias("top"))
                     .select("band", (-F.col("top.id")).alias("pivot")))
     members = stored(members.drop("size").join(pivots, "band").where("id != pivot"))
-    compared = stored(compare(members.select("pivot", "id").distinct(), texts))
+    compared = stored(compare(members.select("pivot", "id").distinct(), texts, size))
     roots = components(as_links(compared))
-    more = stored(remaining_pairs(members, compared, roots, texts))
-    roots = components(roots.unionByName(as_links(compare(more, texts))))
+    more = stored(remaining_pairs(members, compared, roots, texts, size))
+    roots = components(roots.unionByName(as_links(compare(more, texts, size))))
     return (marked.join(roots.select(F.col("high").alias("first"), F.col("low").alias("root")), "first", "left")
             .select("id", "n", F.coalesce("root", "first").alias("component")))
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE) -> DataFrame:
     """The documents without the copies of earlier ones, with their own columns: of each component, the smallest id stays."""
-    copies = stored(groups(docs, key, text).where("id != component").select(F.col("id").alias(key)))
+    copies = stored(groups(docs, key, text, size).where("id != component").select(F.col("id").alias(key)))
     return docs.join(small(copies), key, "left_anti").select(docs.columns)

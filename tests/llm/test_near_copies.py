@@ -3,13 +3,14 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
 from candela.llm.near_copies import groups, keep_one_of_each
 
 
-def plain_groups(texts, size=4):
+def plain_groups(texts, size):
     """Component per id, by comparing all pairs of shingle sets."""
     sets, root = {}, {i: i for i in texts}
 
@@ -49,16 +50,25 @@ def sample():
     return dict(enumerate(texts))
 
 
-def test_groups_equal_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("size", [4, 5])
+def test_groups_equal_comparison_of_all_pairs(spark, size):
     texts = sample()
     docs = spark.createDataFrame([(i, text, "x") for i, text in texts.items()], "doc_id long, text string, band string")
-    found = {r.id: (r.n, r.component) for r in groups(docs).collect()}
-    assert found == plain_groups(texts)
-    kept = keep_one_of_each(docs)
+    found = {r.id: (r.n, r.component) for r in groups(docs, size=size).collect()}
+    assert found == plain_groups(texts, size)
+    kept = keep_one_of_each(docs, size=size)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, root) in found.items() if i == root}
 
 
+def test_scattered_changes_are_no_near_copy_by_default(spark):
+    words = [f"w{i}" for i in range(363)]
+    changed = [f"new{i}" if i % 36 == 18 else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert keep_one_of_each(docs).count() == 2  # similar to 0.76 by five words, and to 0.80 by four
+    assert keep_one_of_each(docs, size=4).count() == 1
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (2, "a b c d e")], "doc_id long, text string")
     assert sorted(keep_one_of_each(docs).collect(), key=str) == sorted(docs.where("doc_id is null or doc_id = 1").collect(), key=str)
