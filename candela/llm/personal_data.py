@@ -2,11 +2,12 @@
 
 Four kinds have a fixed form: e-mail addresses, IP addresses, card numbers and phone
 numbers.  Each distinct one is a protected entity.  A word can reveal an entity
-without naming it, such as a rare name that stands next to one phone number
-throughout the corpus.  So the corpus is asked how much a word tells about an entity:
-the pointwise mutual information of both, as a share of the entity's own information.
-Words that reach ``disclosure`` in at least ``contexts`` different surroundings are
-replaced wherever they occur.  Copies of one text count as one surrounding.
+without naming it, such as a rare name at the head of letters that end in one phone
+number.  So the corpus is asked how much a word tells about an entity: the pointwise
+mutual information of both, as a share of the entity's own information.  They occur
+together in every document that has both, however far apart.  Words that reach
+``disclosure`` in at least ``contexts`` different texts are replaced wherever they
+occur.  Copies of one text count as one.
 
 All counts cover all documents.  Null texts count as empty; redacted, they stay null.
 """
@@ -32,10 +33,10 @@ NO_DIGIT = re.compile(r"[^0-9]+")
 WORDS = regex.compile(r"\p{L}{3,}")
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-REACH = 60
 CONTEXTS = 3
 DISCLOSURE = 0.95
 BLOCK_TERMS = 300_000
+MEMO_PAIRS = 300_000
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
 
 
@@ -73,25 +74,58 @@ def entities(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
-def surroundings(docs: DataFrame, text: str) -> DataFrame:
-    """Per entity, word and surrounding: in how many documents the word stands within ``REACH`` characters of the entity."""
-    def rows(content):
-        seen = set()
-        for kind, start, end in entities(content):
-            before, after = content[max(0, start - REACH) : start], content[end : end + REACH]
-            place = hash_text(before + "\0" + after)
-            seen |= {(f"{kind}:{content[start:end].lower()}", word.lower(), place) for side in (before, after) for word in WORDS.findall(side)}
-        return seen
+def tally(docs: DataFrame, text: str, contexts: int, start) -> DataFrame:
+    """Per entity and term that ``start()(content)`` gives: the number of documents, and of different texts as far as ``contexts``.
 
+    Every task adds up its own documents first, and passes on no more texts than it takes to reach ``contexts``.
+    """
     def run(batches):
+        pairs, counts, places = start(), Counter(), {}
+
+        def table():
+            columns = [[e for e, _ in counts], [t for _, t in counts], list(counts.values()), [list(places[pair]) for pair in counts]]
+            made = [pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.list_(pa.int64())))]
+            return pa.RecordBatch.from_arrays(made, names=["entity", "term", "n", "places"])
+
         for batch in batches:
             for part in slices(batch, text):
-                counts = Counter(row for content in part.column(text).to_pylist() for row in rows(content))
-                columns = list(zip(*((*row, n) for row, n in counts.items()))) or [()] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                                                 names=["entity", "term", "place", "n"])
+                for content in part.column(text).to_pylist():
+                    if found := pairs(content):
+                        place = hash_text(content)
+                        counts.update(found)
+                        for pair in found:
+                            if len(seen := places.setdefault(pair, set())) < contexts:
+                                seen.add(place)
+                    if len(counts) > MEMO_PAIRS:
+                        yield table()
+                        counts.clear()
+                        places.clear()
+        yield table()
+
+    return (docs.select(text).mapInArrow(run, "entity string, term string, n long, places array<long>").groupBy("entity", "term")
+            .agg(F.sum("n").alias("n"), F.least(F.size(F.array_distinct(F.flatten(F.collect_list("places")))), F.lit(contexts)).alias("places"))
+            .where(F.col("places") >= contexts).drop("places"))
+
+
+def entities_of(content: str | None) -> set[str]:
+    return {f"{kind}:{content[start:end].lower()}" for kind, start, end in entities(content)}
+
+
+def shared_documents(docs: DataFrame, text: str, contexts: int, known: DataFrame) -> DataFrame:
+    """Per given entity and word, in how many documents both occur (``both``), if they do in enough different texts."""
+    result = docs.sparkSession.createDataFrame([], "entity string, term string, n long")
+    for block in blocks(known):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def start(shared=shared):
+            def pairs(content):
+                own = entities_of(content) & shared.value
+                return {(entity, word) for word in set(WORDS.findall(content.lower())) for entity in own} if own else own
+
+            return pairs
 
-    return docs.select(text).mapInArrow(run, "entity string, term string, place long, n long")
+        result = result.unionByName(tally(docs, text, contexts, start))
+    return result.withColumnRenamed("n", "both")
 
 
 def hash_text(text: str) -> int:
@@ -132,14 +166,14 @@ def document_counts(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, text: str = "text", contexts: int = CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """The words that reveal a protected entity, with how strongly they do."""
-    near = surroundings(docs, text).groupBy("entity", "term", "place").agg(F.sum("n").alias("n"))
-    pairs = stored(near.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("places")).where(F.col("places") >= contexts))
+    # Words can't share more different texts with an entity than there are with it.
+    held = stored(tally(docs, text, contexts, lambda: lambda content: {(entity, "") for entity in entities_of(content)}).select("entity", F.col("n").alias("held")))
+    pairs = stored(shared_documents(docs, text, contexts, held.select("entity")))
     known = document_counts(docs, text, pairs.select("term").distinct())
-    # A pair's own count stands for the entity's: with most of its surroundings in common, both are about equal.
     total = F.lit(float(docs.count()))
     share = F.log(F.col("both") / F.greatest("n", "both"))
-    information = F.greatest(F.log(total / F.col("both")), F.lit(1e-9))
-    return (pairs.join(known, "term").withColumn("disclosure", 1 + share / information)
+    information = F.greatest(F.log(total / F.col("held")), F.lit(1e-9))
+    return (pairs.join(held, "entity").join(known, "term").withColumn("disclosure", 1 + share / information)
             .where(F.col("disclosure") >= disclosure).groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 
 

@@ -50,6 +50,14 @@ def test_words_that_reveal_an_entity(spark):
     assert terms == {"zebulon"}  # common words tell nothing, and copies of one text are one surrounding
 
 
+def test_distance_within_a_document_does_not_matter(spark):
+    # Made-up letters: the name stands at the head, the number at the foot, and the text between differs.
+    filler = lambda i: " ".join(f"{'abcdefgh'[i % 8]}{'klmnopqr'[i // 8 % 8]}{'stuvwxyz'[j % 8]}" for j in range(60))
+    letters = [(i, f"Zebulon writes {filler(i)} regards +1 555 010 0199") for i in range(20)]
+    docs = spark.createDataFrame(letters + [(100 + i, f"writes {filler(i)} regards") for i in range(300)], "doc_id long, text string")
+    assert {r.term for r in pd.revealing_terms(docs).collect()} == {"zebulon"}
+
+
 def test_redaction(spark):
     docs = corpus(spark)
     clean = pd.redact(docs)
