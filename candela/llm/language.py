@@ -1,8 +1,9 @@
 """Language identification, words first.
 
 Training counts, per language, every word of every text and every character n-gram
-of those words.  The model keeps the most frequent words and n-grams, as many as its
-size allows.  A known word is scored by its log frequency in each language.  An
+of those words.  The most frequent ones are sent to every task; the others stay in a
+table that the remaining words of the texts are joined to, so every count takes part,
+however large the corpus.  A known word is scored by its log frequency in each language.  An
 unknown word is scored by its longest known n-grams: those of four characters, or
 of three if none of those is known, and so on down to single characters.  The
 language with the largest sum over the whole text wins, and its posterior
@@ -18,9 +19,9 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from candela.llm.common import with_computed, slices
+from candela.llm.common import slices, stored, with_computed
 
 GRAM = 4
 MODEL_TERMS = 60_000
@@ -73,7 +74,9 @@ def count_terms(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 class LanguageModel:
-    """Log frequencies per language of the words and n-grams that the model keeps."""
+    """Log frequencies per language: ``known`` has those of the frequent words and n-grams, ``terms`` the table of all, if there are more."""
+
+    terms: DataFrame | None = None
 
     def __init__(self, terms: list[tuple[str, int, str, int]], totals: dict[tuple[str, int], int], kinds: dict[int, int]):
         self.langs = sorted({lang for lang, _ in totals})
@@ -87,6 +90,9 @@ class LanguageModel:
         self.prior = np.log((words + 1) / (words + 1).sum()) if self.langs else words
         self.memo: dict[str, np.ndarray] = {}
 
+    def __getstate__(self):
+        return {k: v for k, v in self.__dict__.items() if k != "terms"}
+
     def word(self, word: str) -> np.ndarray:
         """How likely the word is in each language, as logarithms."""
         if (found := self.memo.get(word)) is not None:
@@ -110,8 +116,8 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", model_terms: int = MODEL_TERMS) -> LanguageModel:
-    """Learn from every document with a language.  The model keeps the ``model_terms`` most frequent words, and as many n-grams of each size."""
-    counts = count_terms(docs, text, lang).persist()
+    """Learn from every document with a language.  The ``model_terms`` most frequent words, and as many n-grams of each size, are held in memory."""
+    counts = stored(count_terms(docs, text, lang))
     totals = {(r.lang, r.size): r.n for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     terms = counts.groupBy("size", "term").agg(F.sum("n").alias("n"))
     kinds = {r["size"]: r.n for r in terms.groupBy("size").agg(F.count("*").alias("n")).collect()}
@@ -120,12 +126,62 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", model_terms: in
         top = terms.where(F.col("size") == size).orderBy(F.desc("n"), "term").limit(model_terms).select("size", "term")
         kept = top if kept is None else kept.unionByName(top)
     rows = counts.join(F.broadcast(kept), ["size", "term"]).select("lang", "size", "term", "n").toPandas()
-    counts.unpersist()
-    return LanguageModel(list(rows.itertuples(index=False, name=None)), totals, kinds)
+    model = LanguageModel(list(rows.itertuples(index=False, name=None)), totals, kinds)
+    if max(kinds.values(), default=0) > model_terms:
+        whole = lambda name: F.array(*[F.lit(totals.get((name, size), 0) + 0.1 * kinds.get(size, 0)) for size in range(GRAM + 1)])[F.col("size")]
+        count = lambda name: F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0))
+        sums = counts.groupBy("size", "term").agg(F.array(*map(count, model.langs)).alias("n"))
+        model.terms = sums.select("size", "term", F.array(*[F.log((F.col("n")[i] + 0.1) / whole(name)) for i, name in enumerate(model.langs)]).alias("logs"))
+    return model
+
+
+def rare_words(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per distinct ``word`` its log frequencies (``logs``) from the table of all terms: its own, or the mean of its longest known n-grams."""
+    own = model.terms.where("size = 0").select(F.col("term").alias("word"), "logs")
+    found = stored(words.join(own, "word", "left"))
+    parts = ArrayType(StructType([StructField("size", IntegerType()), StructField("term", StringType())]))
+    cut = lambda: lambda texts: [[[(size, gram) for size in range(1, GRAM + 1) for gram in grams(word, size)] for word in texts]]
+    unseen = with_computed(found.where("logs is null").select("word"), "word", [StructField("parts", parts)], cut)
+    means = F.array(*[F.avg(F.col("logs")[i]) for i in range(len(model.langs))])
+    by_size = (unseen.select("word", F.explode("parts").alias("part")).select("word", "part.size", "part.term")
+               .join(model.terms.where("size > 0"), ["size", "term"]).groupBy("word", "size").agg(means.alias("logs")))
+    return found.where("logs is not null").unionByName(by_size.groupBy("word").agg(F.max_by("logs", "size").alias("logs")))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
-    """``docs`` plus the most likely language of each text and its probability."""
+    """The columns of ``docs`` but the text, plus the most likely language of each text and its probability."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = [StructField(names[0], StringType()), StructField(names[1], DoubleType())]
-    return with_computed(docs, text, fields, lambda: lambda texts: list(zip(*map(shared.value, texts))))
+    if model.terms is None:
+        fields = [StructField(names[0], StringType()), StructField(names[1], DoubleType())]
+        return with_computed(docs, text, fields, lambda: lambda texts: list(zip(*map(shared.value, texts)))).drop(text)
+
+    rest = ArrayType(StructType([StructField("word", StringType()), StructField("m", LongType())]))
+    fields = [StructField("_logs", ArrayType(DoubleType())), StructField("_rest", rest)]
+
+    def start():
+        known, prior = shared.value.known, shared.value.prior
+
+        def compute(texts):
+            logs, rest = [], []
+            for content in texts:
+                counts = Counter(WORDS((content or "").lower()))
+                frequent = [word for word in counts if (0, word) in known]
+                total = prior + sum(counts[word] * known[0, word] for word in frequent)
+                logs.append(total.tolist() if counts else None)
+                rest.append([(word, m) for word, m in counts.items() if (0, word) not in known])
+            return logs, rest
+
+        return compute
+
+    kept = [c for c in docs.columns if c not in (text, *names)]
+    table = stored(with_computed(docs.select(*kept, text).withColumn("_row", F.monotonically_increasing_id()), text, fields, start).drop(text))
+    rare = table.select("_row", F.explode("_rest").alias("r")).select("_row", "r.word", "r.m")
+    sums = F.array(*[F.sum(F.col("m") * F.col("logs")[i]) for i in range(len(model.langs))])
+    more = rare.join(rare_words(rare.select("word").distinct(), model), "word").groupBy("_row").agg(sums.alias("_more"))
+    logs = F.when(F.col("_more").isNull(), F.col("_logs")).otherwise(F.zip_with("_logs", "_more", lambda a, b: a + b))
+    # The largest sum, and of equal ones the first language's.
+    best = F.array_max(F.transform("_all", lambda x, i: F.struct(x.alias("sum"), (-i).alias("place"))))
+    weight = F.aggregate("_all", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("_best.sum")))
+    return (table.join(more, "_row", "left").withColumn("_all", logs).withColumn("_best", best).select(
+        *kept, F.coalesce(F.get(F.array(*map(F.lit, model.langs)), -F.col("_best.place")), F.lit(UNKNOWN)).alias(names[0]),
+        F.coalesce(1 / weight, F.lit(0.0)).alias(names[1])))

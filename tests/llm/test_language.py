@@ -31,6 +31,15 @@ def test_words_first_then_shorter_grams(spark):
     assert found == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (5, "en"), (5, "en")]
 
 
+def test_rare_terms_count_as_much_as_those_in_memory(spark):
+    rows = [(1, "der hund und die katze", "de"), (2, "the hound and the cat", "en"), (3, "the dog sat", "en"), (4, "ich bin der", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = ["katze", "cat", "hunden", "xicx", "the katze", "sat hund hund", "漢字", "12", None, ""]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, small = ({r.doc_id: (r.lang_pred, round(r.score, 9)) for r in language.identify(asked, language.fit(docs, model_terms=n)).collect()} for n in (1000, 1))
+    assert len(small) == len(texts) and small == whole
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "the dog", None)], "doc_id long, text string, lang string")
     model = language.fit(docs)
