@@ -34,9 +34,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Per document its byte-level BPE ids, packed as little-endian unsigned 32-bit integers, and their number."""
+    """Per document its byte-level BPE ids, packed as little-endian unsigned 32-bit integers, their number, and a digest of the bytes they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return bpe.encode(docs.select("doc_id", "text"), ranks).drop("text")
+    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
+    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
