@@ -6,11 +6,15 @@ Tables and layout:
   -- candle tables keyed by (symbol, interval, open_time) and partitioned by
   ``open_date``, the UTC date of open_time.  Every open time therefore lies in
   one partition, so a load rewrites whole dates and re-ranks whole open times.
+* ``kline_responses`` -- every answer that load runs got from the exchange,
+  failures included, partitioned by run.
 * ``run_events`` -- append-only start/finish events of load runs.
 * ``pipeline_runs`` -- the run ledger folded from the events.
-* ``quality_reports`` -- the quality report of every run.
+* ``quality_reports`` -- the latest quality report of every run, partitioned by run.
 * ``quality_stats`` -- per open date, the counts the checks need, so a run
   re-counts only the dates it rewrote.
+* ``stage_progress`` -- per load stage and open date, when the stage last began
+  work on it.  A stage started alone learns from it which dates are behind.
 
 Parquet has no unique or NOT NULL constraints; they are kept by the writers:
 keys are checked with ``raise_error`` before a write, raw rows are only
@@ -20,8 +24,10 @@ overwrite, which replaces only the dates present in the written data.  It is
 not atomic across dates, so one load job writes a warehouse at a time.
 """
 
+import datetime as dt
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +70,13 @@ QUALITY_STATS = StructType([
     schemas._f("negative_volume", schemas.LongType()),
     schemas._f("duplicate_keys", schemas.LongType()),
 ])
+STAGE_PROGRESS = StructType([
+    schemas._f("stage", schemas.StringType(), False),
+    schemas._f("open_date", schemas.DateType(), False),
+    schemas._f("version", schemas.LongType(), False),
+])
 OTHER_TABLES = {
+    "kline_responses": schemas.LANDED_RESPONSES,
     "run_events": schemas.RUN_EVENTS,
     "pipeline_runs": schemas.PIPELINE_RUNS,
     "quality_reports": QUALITY_REPORTS,
@@ -72,10 +84,15 @@ OTHER_TABLES = {
     "series_cursors": SERIES_CURSORS,
     "latest_candles": LATEST_CANDLES,
     "quality_stats": QUALITY_STATS,
+    "stage_progress": STAGE_PROGRESS,
 }
 ALL_TABLES = {**CANDLE_TABLES, **OTHER_TABLES}
 # Small tables that are always rewritten whole, each time as a new version.
-REWRITTEN = {"pipeline_runs", "series_cursors", "latest_candles", "quality_stats"}
+REWRITTEN = {"pipeline_runs", "series_cursors", "latest_candles", "quality_stats", "stage_progress"}
+# Tables partitioned by the run that wrote them.
+BY_RUN = {"kline_responses", "quality_reports"}
+# How many versions of a rewritten table one job leaves, for readers that began with an older one.
+KEPT_VERSIONS = 3
 PARTITION = "open_date"
 
 
@@ -158,6 +175,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
+        self._versions: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -176,17 +195,26 @@ class Warehouse:
     def read(self, name: str, dates: list | None = None) -> DataFrame:
         """Read a table; with ``dates`` only those ``open_date`` partitions are listed and scanned."""
         schema = ALL_TABLES[name]
+        if name in BY_RUN:
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
         if name in REWRITTEN:
             versions = _complete_versions(self.spark, self.path(name))
             return self.spark.read.schema(schema).parquet(max(versions, default=self.path(name)))
         if dates is None:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        folders = [f"{self.path(name)}/{PARTITION}={d.isoformat()}" for d in dates]
-        present = [f for f in folders if _exists(self.spark, f)]
+        present = self.stored_dates(name, dates)
         if not present:
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*present)
-                .where(F.col(PARTITION).isin(list(dates))))
+        folders = [f"{self.path(name)}/{PARTITION}={d.isoformat()}" for d in present]
+        return (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
+                .where(F.col(PARTITION).isin(present)))
+
+    def stored_dates(self, name: str, dates: list | None = None) -> list[dt.date]:
+        """The open dates a candle table has a partition for, of ``dates`` or of all."""
+        fs, hpath = _fs(self.spark, self.path(name))
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        stored = {dt.date.fromisoformat(n.split("=")[1]) for n in names if n.startswith(f"{PARTITION}=")}
+        return sorted(stored if dates is None else stored & set(dates))
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every table as a temporary view named after it, for ``spark.sql``."""
@@ -200,22 +228,42 @@ class Warehouse:
         rows = conform(df, ALL_TABLES[name])
         if name in CANDLE_TABLES:
             _by_date(rows).write.mode("append").partitionBy(PARTITION).parquet(self.path(name))
+        elif name in BY_RUN:
+            rows.write.mode("append").partitionBy("run_id").parquet(self.path(name))
         else:
             rows.write.mode("append").parquet(self.path(name))
 
+    def replace_run(self, name: str, df: DataFrame) -> None:
+        """Write the rows of the runs in ``df`` in place of those that earlier attempts of these runs left."""
+        (conform(df, ALL_TABLES[name]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.path(name)))
+
     def overwrite_dates(self, name: str, df: DataFrame) -> None:
         """Replace exactly the ``open_date`` partitions present in ``df``."""
         (_by_date(conform(df, ALL_TABLES[name])).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path(name)))
 
+    def compact(self, name: str, dates: list | None = None) -> None:
+        """Rewrite a candle table's partitions with as few files as their size needs.
+
+        Every load adds small files to the dates it touches.
+        """
+        self.overwrite_dates(name, self.read(name, dates))
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a small table: write a new version beside the old one.
 
         Readers take the latest complete version, so a write that stops half
-        way leaves the table as it was.
+        way leaves the table as it was.  Of the versions this object wrote, the
+        last few stay.
         """
-        conform(df, ALL_TABLES[name]).write.parquet(f"{self.path(name)}/version-{time.time_ns():020d}")
+        folder = f"{self.path(name)}/version-{time.time_ns():020d}"
+        conform(df, ALL_TABLES[name]).write.parquet(folder)
+        written = self._versions.setdefault(name, [])
+        written.append(folder)
+        while len(written) > KEPT_VERSIONS:
+            self._remove(written.pop(0))
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back.
@@ -225,5 +273,19 @@ class Warehouse:
         """
         folder = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
+        self._staged.append(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    @contextmanager
+    def scratch(self):
+        """Remove what is staged inside the block once it ends."""
+        before = len(self._staged)
+        try:
+            yield
+        finally:
+            while len(self._staged) > before:
+                self._remove(self._staged.pop())
+
+    def _remove(self, folder: str) -> None:
+        fs, hpath = _fs(self.spark, folder)
+        fs.delete(hpath, True)

@@ -54,6 +54,12 @@ KLINE_RESPONSES = StructType([
     _f("payload", StringType()),
 ])
 
+# Answers as a load run lands them: with the bounds that the request carried besides its start.
+LANDED_RESPONSES = StructType(KLINE_RESPONSES.fields + [
+    _f("end_time_ms", LongType()),
+    _f("as_of", TimestampNTZType()),
+])
+
 RUN_EVENTS = StructType([
     _f("event_id", LongType(), False),
     _f("run_id", LongType(), False),

@@ -6,7 +6,7 @@ micro-batch: responses that carry no usable candles go to the quarantine
 table, the rest are decoded, new keys are appended to raw (first write wins),
 the dates the batch offers are rewritten in fact and both marts, the quality
 report and the ledger get one entry per micro-batch, and two small serving
-tables -- per-series cursors and the latest candle per symbol -- are updated.
+tables -- per-series cursors and the latest candle per symbol -- are kept.
 
 No streaming state store is needed: the warehouse tables are the state.  A
 micro-batch replayed after a crash (its writes done, its offset not yet
@@ -17,9 +17,10 @@ catch-up run (``availableNow``) raises ``QualityGateError`` to the caller when
 it ends if any micro-batch failed a check.
 """
 
-import datetime as dt
+import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela import schemas
@@ -29,10 +30,6 @@ from candela.plans import load
 from candela.plans.warehouse import Warehouse, is_directory
 from candela.sources.responses import distinct_responses, with_verdict
 
-# Run ids of streamed micro-batches start here, apart from ids of batch runs.
-STREAM_RUN_BASE = 1_000_000_000
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
@@ -72,58 +69,70 @@ def quarantine(wh: Warehouse, responses: DataFrame) -> DataFrame:
     return scanned.where(F.col("verdict").isin("ok", "empty")).drop("verdict", "candle_count")
 
 
-def update_serving_tables(wh: Warehouse, inserted: DataFrame) -> None:
-    """Fold newly stored candles into the per-series cursors and latest candles.
+def update_latest_candles(wh: Warehouse, inserted: DataFrame) -> None:
+    """Fold newly stored candles into the latest candle per symbol.
 
-    Both tables hold one row per series or symbol, so each is merged with
-    the new rows and rewritten whole; late candles never move them back.
+    The table holds one row per symbol, so it is merged with the new rows and
+    rewritten whole; late candles never move it back.
     """
-    cursors = (wh.read("series_cursors")
-               .unionByName(inserted.groupBy("symbol", "interval").agg(F.max("open_time").alias("last_open_time")))
-               .groupBy("symbol", "interval").agg(F.max("last_open_time").alias("last_open_time")))
-    wh.overwrite("series_cursors", wh.stage(cursors, "cursors"))
     candidates = wh.read("latest_candles").unionByName(
         inserted.select("symbol", "interval", "open_time", "close_price", "volume"))
     row = F.min_by(F.struct("interval", "open_time", "close_price", "volume"), latest_first_key())
     latest = candidates.groupBy("symbol").agg(row.alias("r")).select(
         "symbol", "r.interval", "r.open_time", "r.close_price", "r.volume")
-    wh.overwrite("latest_candles", wh.stage(latest, "latest"))
+    wh.overwrite("latest_candles", latest)
 
 
-def seed_serving_tables(wh: Warehouse) -> None:
-    """Build the serving tables from all stored raw candles."""
-    update_serving_tables(wh, wh.read("raw_klines"))
+def seed_latest_candles(wh: Warehouse) -> None:
+    """Build the latest candles from all stored raw candles."""
+    update_latest_candles(wh, wh.read("raw_klines"))
+
+
+def run_base(spark: SparkSession, checkpoint: str) -> int:
+    """Where the run ids of the micro-batches of one checkpoint start.
+
+    Spark gives every checkpoint a random id.  Its first 31 bits lead the run
+    ids, so a new checkpoint never repeats those of an older one, while a
+    replayed micro-batch keeps its own.
+    """
+    stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return (uuid.UUID(stream_id).int >> 97) << 32
 
 
 class LoadStream:
     """The foreachBatch sink of the load stream; collects micro-batch outcomes."""
 
-    def __init__(self, wh: Warehouse, run_base: int = STREAM_RUN_BASE):
+    def __init__(self, wh: Warehouse, checkpoint: str, stages=load.STAGES, as_of: Column | None = None):
         self.wh = wh
-        self.run_base = run_base
+        self.checkpoint = checkpoint
+        self.stages = stages
+        self.as_of = as_of
         self.outcomes: list[load.LoadOutcome] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        run_id = self.run_base + batch_id
-        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        usable = quarantine(wh, batch)
-        outcome = load.run_load(wh, usable, run_id=run_id, run_time=run_time, raise_on_failed_checks=False)
-        # All stored rows of the offered dates, not only this attempt's inserts,
-        # so a replay after a crash still folds rows an earlier attempt stored.
-        update_serving_tables(wh, wh.read("raw_klines", outcome.dates))
-        load.refresh_ledger(wh)
+        with wh.scratch():
+            outcome = load.run_load(wh, lambda: quarantine(wh, batch), run_base(wh.spark, self.checkpoint) + batch_id,
+                                    stages=self.stages, raise_on_failed_checks=False, as_of=self.as_of)
+            # All stored rows of the offered dates, not only this attempt's inserts,
+            # so a replay after a crash still folds rows an earlier attempt stored.
+            update_latest_candles(wh, wh.read("raw_klines", outcome.dates))
+            load.refresh_ledger(wh)
         self.outcomes.append(outcome)
 
 
 def run_load_stream(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
                     available_now: bool = True, processing_time: str = "1 hour",
-                    max_files_per_trigger: int | None = None, raise_on_failed_checks: bool = True):
+                    max_files_per_trigger: int | None = None, raise_on_failed_checks: bool = True,
+                    stages=load.STAGES, as_of: Column | None = None):
     """Start the load stream; with ``available_now`` run it to the end of the landed files.
 
+    ``stages`` may leave out tables that nobody reads from this warehouse.
+    ``as_of`` is a column of the responses: only candles that closed before it
+    are stored, so ``fetched_at`` keeps out those that were still forming.
     Returns the ``StreamingQuery`` (still running when ``available_now`` is False).
     """
-    sink = LoadStream(wh)
+    sink = LoadStream(wh, checkpoint, stages, as_of)
     writer = (read_landed_responses(spark, landing, max_files_per_trigger).writeStream
               .foreachBatch(sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -19,7 +19,7 @@ def _warehouse(spark):
     wh.setup()
     load.import_raw(wh, raw_df(spark, GOLDEN))
     load.rebuild(wh, RUN_TIME)
-    load_stream.seed_serving_tables(wh)
+    load_stream.seed_latest_candles(wh)
     return wh
 
 
@@ -71,12 +71,25 @@ def test_restart_resumes_and_equals_batch(spark):
 def test_replayed_micro_batch_changes_nothing(spark):
     wh = _warehouse(spark)
     batch = _responses(spark, 1, "EEE", [0, 1])
-    sink = load_stream.LoadStream(wh)
+    checkpoint = tempfile.mkdtemp(prefix="candela-checkpoint-")
+    with open(f"{checkpoint}/metadata", "w") as file:  # as Spark writes it, with an id made up for the test
+        file.write('{"id":"7b0b2b0e-8f0c-4d0a-9d0e-2f6f1f9a1c11"}')
+    sink = load_stream.LoadStream(wh, checkpoint)
     sink(batch, 0)
     before = {t: _snapshot(wh, t) for t in ["raw_klines", "fact_price_ohlcv", "mart_top_movers", "series_cursors"]}
     sink(batch, 0)  # the same micro-batch again, as after a crash before its offset committed
     assert {t: _snapshot(wh, t) for t in before} == before
     assert load.refresh_ledger(wh).count() == 1
+    assert wh.read("quality_reports").count() == 5
+
+
+def test_a_new_checkpoint_gets_new_run_ids(spark):
+    wh = _warehouse(spark)
+    landing = tempfile.mkdtemp(prefix="candela-landing-")
+    _land(_responses(spark, 1, "EEE", [0, 1]), landing)
+    for name in ("first", "second"):
+        load_stream.run_load_stream(spark, wh, landing, f"{wh.root}/_checkpoints/{name}")
+    assert load.refresh_ledger(wh).count() == 2
 
 
 def test_failed_check_is_recorded_and_raised_at_the_end(spark):

@@ -107,7 +107,7 @@ def test_rerun_after_stop_repairs_marts(spark):
     clean = _warehouse(spark)
     load.run_load(clean, offered, run_id=1, run_time=RUN_TIME)
     stopped = _warehouse(spark)
-    load.run_load(stopped, offered, run_id=1, run_time=RUN_TIME, stages=("extract",))
+    load.run_load(stopped, offered, run_id=1, run_time=RUN_TIME, stages=("extract_raw",))
     assert stopped.read("fact_price_ohlcv").where("symbol = 'DDD'").count() == 0
     load.run_load(stopped, offered, run_id=2, run_time=RUN_TIME)
     for t in ["raw_klines", "fact_price_ohlcv", "mart_coin_hourly", "mart_top_movers"]:
