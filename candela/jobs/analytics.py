@@ -118,3 +118,13 @@ def daily_vwap(spark: SparkSession, tables_dir: str, interval: str = "1h") -> Da
 def market_beta(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
     """How strongly each symbol moves with the whole market."""
     return aggregates.market_beta(_fact(spark, tables_dir), interval)
+
+
+def rolling_24h_ticker(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
+    """Change, high, low and volume of the 24 hours up to every candle."""
+    return series.rolling_24h_ticker(read_raw_klines(spark, tables_dir), interval)
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest fall of each series from an earlier high."""
+    return series.max_drawdown(read_raw_klines(spark, tables_dir))

@@ -33,3 +33,8 @@ def orphan_finish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per start date: runs, outcomes and mean duration."""
     return runs.run_health_daily(read_run_events(spark, tables_dir))
+
+
+def run_duration_outliers(spark: SparkSession, tables_dir: str, multiple: float = 3.0) -> DataFrame:
+    """Runs that took much longer than the runs before them on the same day."""
+    return runs.run_duration_outliers(read_run_events(spark, tables_dir), multiple)

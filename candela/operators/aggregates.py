@@ -15,13 +15,14 @@ def exact_mean(total: Column, count: Column, scale: int) -> Column:
 
     Whole part and places come from divisions without remainder, and the last
     remainder decides the rounding, so the result is exact at every size.
+    ``scale`` is 9 at most.
     """
     n, size = count.cast("decimal(20,0)"), F.abs(total).cast("decimal(38,8)")
     rest = size % n
     scaled = rest * F.lit(10**scale)
     last = scaled % n
     places = ((scaled - last) / n).cast("decimal(38,0)") + F.when(2 * last >= n, 1).otherwise(0)
-    mean = ((size - rest) / n).cast(f"decimal(38,{scale})") + (places / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    mean = ((size - rest) / n).cast(f"decimal(38,{scale})") + (places.cast("decimal(10,0)") / F.lit(10**scale)).cast(f"decimal(38,{scale})")
     return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean)).cast(f"decimal(38,{scale})")
 
 

@@ -80,33 +80,36 @@ def refresh_ledger(wh: Warehouse) -> DataFrame:
     return wh.read("pipeline_runs")
 
 
-def _progress(wh: Warehouse) -> dict:
-    """(stage, date) -> version.  Bounded by the calendar: one row per stage and day."""
-    return {(r["stage"], r["open_date"]): r["version"] for r in wh.read("stage_progress").collect()}
+class Progress:
+    """Which dates each stage has covered, from ``stage_progress``.
 
+    The table is bounded by the calendar: one row per stage and day, with the
+    time (``time.time_ns``) at which the stage last began work on the date.
+    """
 
-def mark(wh: Warehouse, stage: str, dates: list[dt.date], began: int) -> None:
-    """Record that ``stage`` covers ``dates`` as they were at ``began`` (``time.time_ns``)."""
-    if dates:
-        known = _progress(wh) | {(stage, date): began for date in dates}
-        rows = [(*key, version) for key, version in known.items()]
-        wh.overwrite("stage_progress", wh.spark.createDataFrame(rows, ALL_TABLES["stage_progress"]).coalesce(1))
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.known = {(r["stage"], r["open_date"]): r["version"] for r in wh.read("stage_progress").collect()}
 
+    def behind(self, stage: str) -> list[dt.date]:
+        """The dates that changed in the sources of ``stage`` since it last began work on them."""
+        return sorted({date for (source, date), version in self.known.items()
+                       if source in SOURCES[stage] and version > self.known.get((stage, date), 0)})
 
-def dates_behind(wh: Warehouse, stage: str) -> list[dt.date]:
-    """The dates that changed in the sources of ``stage`` since it last began work on them."""
-    known = _progress(wh)
-    return sorted({date for (source, date), version in known.items()
-                   if source in SOURCES[stage] and version > known.get((stage, date), 0)})
+    def cover(self, stage: str, dates: list[dt.date], began: int | None = None) -> None:
+        self.known |= {(stage, date): began or time.time_ns() for date in dates}
 
+    @contextmanager
+    def catching_up(self, stage: str, everything: bool = False):
+        """The dates ``stage`` has to work on (None for every date); covered once the block ends without error."""
+        began = time.time_ns()
+        dates = None if everything else self.behind(stage)
+        yield dates
+        self.cover(stage, self.wh.stored_dates("raw_klines", dates), began)
 
-@contextmanager
-def _catching_up(wh: Warehouse, stage: str, everything: bool = False):
-    """The dates ``stage`` has to work on (None for every date); recorded as covered once the block ends without error."""
-    began = time.time_ns()
-    dates = None if everything else dates_behind(wh, stage)
-    yield dates
-    mark(wh, stage, wh.stored_dates("raw_klines", dates), began)
+    def save(self) -> None:
+        rows = [(*key, version) for key, version in self.known.items()]
+        self.wh.overwrite("stage_progress", self.wh.spark.createDataFrame(rows, ALL_TABLES["stage_progress"]).coalesce(1))
 
 
 def update_cursors(wh: Warehouse, stored: DataFrame) -> None:
@@ -130,7 +133,9 @@ def import_raw(wh: Warehouse, raw: DataFrame) -> int:
         new = new.join(wh.read("raw_klines").select(*KEY, PARTITION), on=KEY + [PARTITION], how="left_anti")
     added = Observation("imported")
     wh.append("raw_klines", new.observe(added, F.count(F.lit(1)).alias("rows")))
-    mark(wh, "extract_raw", wh.stored_dates("raw_klines"), time.time_ns())
+    progress = Progress(wh)
+    progress.cover("extract_raw", wh.stored_dates("raw_klines"))
+    progress.save()
     update_cursors(wh, wh.read("raw_klines"))
     return int(added.get["rows"])
 
@@ -199,12 +204,14 @@ def refresh_marts(wh: Warehouse, dates, run_time: dt.datetime, with_stats: bool)
 def rebuild(wh: Warehouse, run_time: dt.datetime | None = None) -> tuple[int, int, int]:
     """Refresh fact, both marts and the check statistics from all of raw."""
     run_time = run_time or _now()
+    progress = Progress(wh)
     with wh.scratch():
-        with _catching_up(wh, "transform_fact", everything=True):
+        with progress.catching_up("transform_fact", everything=True):
             fact = upserts.refresh_fact(wh, None, run_time)
-        with _catching_up(wh, "build_marts", everything=True), _catching_up(wh, "quality_checks", everything=True):
+        with progress.catching_up("build_marts", everything=True), progress.catching_up("quality_checks", everything=True):
             hourly, movers = refresh_marts(wh, None, run_time, with_stats=True)
-        return fact, hourly, movers
+    progress.save()
+    return fact, hourly, movers
 
 
 def refresh_quality_stats(wh: Warehouse, dates=None) -> None:
@@ -247,25 +254,28 @@ def run_load(wh: Warehouse, responses: DataFrame | Callable[[], DataFrame] | Non
     run_time = run_time or _now()
     out = LoadOutcome(run_id=run_id)
     record_event(wh, run_id, "start", "running", run_time)
+    progress = Progress(wh)
     try:
         with wh.scratch():
             if "extract_raw" in stages:
                 offered = stage_offers(wh, responses() if callable(responses) else responses, as_of)
                 out.dates = offered_dates(offered)
                 # Noted before the write: should the run stop right after it, the next one still refreshes these dates.
-                mark(wh, "extract_raw", out.dates, time.time_ns())
+                progress.cover("extract_raw", out.dates)
+                progress.save()
                 out.raw_inserted_rows = insert_if_absent(wh, offered, out.dates, run_time).count()
                 if out.raw_inserted_rows:
                     update_cursors(wh, wh.read("raw_klines", out.dates))
             if "transform_fact" in stages:
-                with _catching_up(wh, "transform_fact", full_refresh) as dates:
+                with progress.catching_up("transform_fact", full_refresh) as dates:
                     out.fact_affected_rows = upserts.refresh_fact(wh, dates, run_time)
             if "build_marts" in stages:
-                with _catching_up(wh, "build_marts", full_refresh) as dates:
+                with progress.catching_up("build_marts", full_refresh) as dates:
                     out.mart_hourly_rows, out.mart_top_movers_rows = refresh_marts(wh, dates, run_time, with_stats=False)
             if "quality_checks" in stages:
-                with _catching_up(wh, "quality_checks", full_refresh) as dates:
+                with progress.catching_up("quality_checks", full_refresh) as dates:
                     out.failed_checks = run_quality(wh, run_id, dates)
+        progress.save()
         out.status = "failed" if out.failed_checks else "success"
         if out.failed_checks:
             out.error_message = "quality checks failed: " + ", ".join(out.failed_checks)

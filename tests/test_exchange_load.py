@@ -118,7 +118,7 @@ def test_stages_alone_share_only_stored_tables(spark):
         assert counts() == [11, 11, 11, 11]
     assert wh.read("quality_reports").count() == 5
     # Nothing is behind any more, so a further run reads no candles.
-    assert load.dates_behind(wh, "build_marts") == [] == load.dates_behind(wh, "quality_checks")
+    assert load.Progress(wh).behind("build_marts") == [] == load.Progress(wh).behind("quality_checks")
 
 
 def test_a_late_candle_rewrites_one_date_of_the_ranking_and_no_other_file(spark):

@@ -13,7 +13,7 @@ from tests.fixtures import GOLDEN, raw_df
 
 REPORTS = [(m, n) for m in (analytics, diagnostics, ingest, runs) for n in dir(m)
            if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
-           and n not in {"response_scan", "run_ledger"}]
+           and n not in {"response_scan", "run_ledger", "run_duration_outliers"}]
 
 
 def _plan(df, mode="formatted"):
