@@ -22,7 +22,9 @@ def exact_mean(total: Column, count: Column, scale: int) -> Column:
     scaled = rest * F.lit(10**scale)
     last = scaled % n
     places = ((scaled - last) / n).cast("decimal(38,0)") + F.when(2 * last >= n, 1).otherwise(0)
-    mean = ((size - rest) / n).cast(f"decimal(38,{scale})") + (places.cast("decimal(10,0)") / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    # One digit less than the most, so that the sum keeps all places.
+    kind = f"decimal(37,{scale})"
+    mean = ((size - rest) / n).cast(kind) + (places.cast("decimal(10,0)") / F.lit(10**scale)).cast(kind)
     return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean)).cast(f"decimal(38,{scale})")
 
 
