@@ -5,9 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import (bpe, decontaminate, language, language_model, main_text, near_copies, personal_data, quality, search,
+from candela.llm import (alignment, bpe, decontaminate, language, language_model, main_text, near_copies, personal_data, quality, search,
                          token_counts)
-from candela.llm.common import read, remainder
+from candela.llm.common import read, remainder, stored
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -86,3 +86,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     scored = language_model.score(docs, docs.where(remainder("doc_id", 10) != 0))
     return scored.withColumn("held_out", remainder("doc_id", 10) == 0)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers cover each other, and how usual their links are in the corpus."""
+    models = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(read(spark, folder, "documents").select("doc_id", "text"), *models)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.select("doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"),
+                                 "n_groups", groups.alias("groups_sha256"), "links"))
+    counts = stored(alignment.pair_counts(kept))
+    return alignment.with_link_strength(kept, counts, "doc_id").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
