@@ -60,7 +60,8 @@ class Side:
         self.encode = encode
         self.pieces = pieces
         self.sizes = np.array([len(p) for p in pieces], np.int64)
-        self.names = [str(i) for i in range(len(pieces))]
+        # Each id as text, followed by a comma, a bar or a semicolon.
+        self.names = np.array([[f"{i}{mark}" for i in range(len(pieces))] for mark in ",|;"], object)
 
 
 def byte_level(model: bytes) -> Side:
@@ -142,17 +143,16 @@ def align_texts(texts: list[str | None], left: Side, right: Side) -> tuple[list,
     a_at, b_at, cut = lockstep(a_ends, b_ends, *places(a_ends, b_ends, a_first, b_first, a_count))
     pairs = (a_all[a_at] << SECOND_BITS | b_all[b_at]).astype(np.int32)
     bounds = np.searchsorted(a_at, np.append(a_first, len(a_all)))
-    # The tokens after the last one of each group.
-    a_cut, b_cut = a_at[cut] + 1, b_at[cut] + 1
-    groups_at = np.searchsorted(a_cut, np.append(a_first, len(a_all)), side="right")
-    a_names, b_names = [left.names[t] for t in a_all.tolist()], [right.names[t] for t in b_all.tolist()]
-    groups, a_cut, b_cut = [], a_cut.tolist(), b_cut.tolist()
-    for i in range(len(texts)):
-        a, b, parts = int(a_first[i]), int(b_first[i]), []
-        for a_next, b_next in zip(a_cut[groups_at[i]:groups_at[i + 1]], b_cut[groups_at[i]:groups_at[i + 1]]):
-            parts.append(f"{','.join(a_names[a:a_next])}|{','.join(b_names[b:b_next])}")
-            a, b = a_next, b_next
-        groups.append(";".join(parts))
+    # Which group each token is in, over the whole batch: one more after each token that ends where the other side does.
+    a_last, b_last = np.zeros(len(a_all), bool), np.zeros(len(b_all), bool)
+    a_last[a_at[cut]] = b_last[b_at[cut]] = True
+    a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+    # Tokens of A before those of B in each group, each with the mark that follows it.
+    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+    named = np.concatenate([left.names[a_last.astype(int), a_all], right.names[2 * b_last.astype(int), b_all]])[order].tolist()
+    starts = np.append(a_first + b_first, len(named)).tolist()
+    groups = ["".join(named[s:e])[:-1] for s, e in zip(starts[:-1], starts[1:])]
+    groups_at = np.concatenate([[0], np.cumsum(a_last)])[np.append(a_first, len(a_all))]
     return a_ids, b_ids, groups, np.diff(groups_at).tolist(), [pairs[s:e] for s, e in zip(bounds[:-1], bounds[1:])]
 
 
