@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import (alignment, bpe, decontaminate, language, language_model, main_text, near_copies, personal_data, quality, search,
-                         token_counts)
+                         token_counts, url_filters)
 from candela.llm.common import read, remainder, stored
 
 
@@ -98,3 +98,12 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     counts = stored(alignment.pair_counts(kept))
     return alignment.with_link_strength(kept, counts, "doc_id").select(
         F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl every stored page, by its URL: by rules for whole domains, else by what they say about similar paths of the host."""
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    return url_filters.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
