@@ -9,11 +9,9 @@ linked if their sets have a Jaccard similarity of at least 0.8.
    similar ones nearly always.
 3. In each bucket of a band, every set is compared in full with one of them, the pivot:
    the one that meets most others in all its buckets, such as the original of many copies.
-4. Members that stay outside the pivot's component are compared with the other members,
-   apart from pairs that can't be linked.  Jaccard distance is a metric, so the distances
-   of linked sets to the pivot differ by 0.2 at most.  And linked sets have most shingles
-   in common, so a set with many shingles of its own has no link.  No link inside a bucket
-   is lost, and most members of large groups of copies take one comparison each.
+4. Where members stay outside the pivot's component, sets are compared that share one of
+   their rarest shingles, as all linked ones do.  No link inside a bucket is lost, and
+   most members of large groups of copies take one comparison each.
 5. Components are found by alternating large-star and small-star.
 
 Texts without words, and null texts, have an empty set and are linked with nothing.
@@ -23,7 +21,7 @@ Rows without an id are kept.  Repeated rows of one id count as one document.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -126,37 +124,33 @@ def as_links(pairs: DataFrame) -> DataFrame:
     return pairs.where(LINKED).select(F.greatest("pivot", "id").alias("high"), F.least("pivot", "id").alias("low"))
 
 
-def shared_sizes(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Per document that has any, how many of its shingles no other of the given documents has (``own``)."""
-    chosen = texts.join(small(stored(ids)), "id", "left_semi")
-    sets = with_computed(chosen, "text", [StructField("items", ArrayType(LongType()))], lambda: lambda texts: [[shingles(x, size).view(np.int64) for x in texts]])
-    single = sets.select("id", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("documents"), F.min("id").alias("id"))
-    return single.where("documents = 1").groupBy("id").agg(F.count("*").alias("own"))
-
-
 def remaining_pairs(members: DataFrame, compared: DataFrame, roots: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Pairs of bucket members in different components that could still be linked.
+    """Pairs in different components that could still be linked, among the members of buckets that their pivot didn't join.
 
-    Ruled out are pairs whose distances to the pivot differ too much, and those
-    where one set has too few shingles that any other member has at all.
+    The shingles of each set are put in order, those that fewest of these sets have
+    first.  A linked pair has so much in common that it shares a shingle near the
+    start: among the first ninth of the smaller set and the first fifth of the
+    larger one.  So sets meet at rare shingles only, not at those of a whole group.
     """
     root = lambda name: roots.select(F.col("high").alias(name), F.col("low").alias(f"{name}_root"))
-    known = stored(members.join(compared, ["pivot", "id"]).join(root("id"), "id", "left").join(root("pivot"), "pivot", "left")
-                   .select("band", "id", "n", (1 - F.col("shared") / F.col("together")).alias("far"),
-                           F.coalesce("id_root", "id").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root")))
-    split = stored(known.groupBy("band").agg(F.count("*").alias("size"), F.max(F.col("root") != F.col("pivot_root")).alias("outside"),
-                                              F.min("n").alias("least")).where("outside and size > 1").select("band", "least"))
-    known = stored(known.join(split, "band"))
-    # Without the sets that turn out to have no link, others may have more shingles of their own.
-    for _ in range(2):
-        own = stored(shared_sizes(known.select("id").distinct(), texts, size))
-        known = stored(known.drop("common").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
-                       .where("180 * common >= 80 * (n + least)"))
-    known = stored(known.join(stored(known.groupBy("id").agg(F.collect_set("band").alias("bands"))), "id"))
-    outside = known.where("root != pivot_root").select("band", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "far", "root", "common", "bands")])
-    return (known.join(outside, "band")
-            .where("root != root_2 and abs(far - far_2) <= 0.2 + 1e-9 and 180 * least(common, common_2) >= 80 * (n + n_2)"
-                   " and band = array_min(array_intersect(bands, bands_2))")  # once for a pair, however many bands it shares
+    known = stored(members.join(root("id"), "id", "left").join(root("pivot"), "pivot", "left")
+                   .select("band", "id", "n", F.coalesce("id_root", "id").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root")))
+    split = known.groupBy("band").agg(F.count("*").alias("size"), F.max(F.col("root") != F.col("pivot_root")).alias("outside")).where("outside and size > 1")
+    known = stored(known.join(split.select("band"), "band", "left_semi").select("id", "n", "root").distinct())
+    chosen = texts.join(small(known.select("id")), "id", "left_semi")
+    sets = with_computed(chosen, "text", [StructField("items", ArrayType(LongType()))], lambda: lambda texts: [[shingles(x, size).view(np.int64) for x in texts]])
+    items = stored(sets.select("id", F.explode("items").alias("item")))
+    held = items.groupBy("item").agg(F.count("*").alias("held")).where("held > 1")
+    # Shingles of one set only come first; they are counted, but lead to no other set.
+    shared = stored(items.join(held, "item").join(known, "id").select("id", "n", "root", "item", "held"))
+    rarest = Window.partitionBy("id").orderBy("held", "item")
+    place = F.row_number().over(rarest) + F.col("n") - F.count("*").over(Window.partitionBy("id"))
+    early = stored(shared.withColumn("place", place).where("place <= n - ceil(0.8 * n) + 1").drop("held"))
+    larger = early.select("item", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "root", "place")])
+    return (early.where("place <= n - ceil(8 * n / 9) + 1").join(larger, "item")
+            .where("root != root_2 and n <= n_2 and 10 * n >= 8 * n_2")
+            # Of n + n_2 shingles, linked sets share four ninths; the first shared one leaves room for the others behind it.
+            .where("place <= n - ceil(4 * (n + n_2) / 9) + 1 and place_2 <= n_2 - ceil(4 * (n + n_2) / 9) + 1")
             .select(F.least("id", "id_2").alias("pivot"), F.greatest("id", "id_2").alias("id")).distinct()
             .join(compared.select("pivot", "id"), ["pivot", "id"], "left_anti")
             .join(compared.select(F.col("id").alias("pivot"), F.col("pivot").alias("id")), ["pivot", "id"], "left_anti"))
