@@ -14,7 +14,8 @@ Words are runs of letters in lower case.  A text that is null or has no letters
 ``und`` with score 0, and so is every text if nothing could be learned.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,16 +52,16 @@ def count_words(docs: DataFrame, text: str, lang: str, langs: list[str]) -> Data
         counts = [Counter() for _ in langs]
 
         def table():
-            columns = [[word for words in counts for word in words], [i for i, words in enumerate(counts) for _ in words],
-                       [n for words in counts for n in words.values()]]
-            for words in counts:
-                words.clear()
+            rows = [(word, i, n) for i, tokens in enumerate(counts) for token, n in tokens.items() for word in WORDS(token)]
+            columns = list(zip(*rows)) or [()] * 3
+            for tokens in counts:
+                tokens.clear()
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.int32(), pa.int64()))], names=["term", "lang", "n"])
 
         for batch in batches:
             for part in slices(batch, text):
                 for content, language in zip(part.column(text).to_pylist(), part.column(lang).to_pylist()):
-                    counts[place[language]].update(WORDS((content or "").lower()))
+                    counts[place[language]].update((content or "").lower().split())
                 if sum(map(len, counts)) > MEMO_WORDS:
                     yield table()
         yield table()
@@ -208,21 +209,29 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", names: t
     fields = [StructField("_logs", ArrayType(DoubleType())), StructField("_rest", rest)]
 
     def compute(texts):
-        """Sums over the words in memory, and the other words.  Each distinct word of the texts is looked up once."""
+        """Sums over the words in memory, and the other words.  Each distinct piece between white space is looked up once."""
         known = shared.value
-        counts = [Counter(WORDS((content or "").lower())) for content in texts]
-        number = {word: i for i, word in enumerate(dict.fromkeys(word for words in counts for word in words))}
-        held, logs = known.look_up(0, list(number))
+        number: defaultdict[str, int] = defaultdict(count().__next__)
+        places = [np.array([*map(number.__getitem__, (content or "").lower().split())], np.int64) for content in texts]
+        pieces = [(i, word) for i, piece in enumerate(number) for word in WORDS(piece)]
+        piece, words = np.array([i for i, _ in pieces], np.int64), [word for _, word in pieces]
+        held, logs = known.look_up(0, words)
         if whole:
-            for word, i in number.items():
-                if not held[i]:
-                    logs[i] = known.unseen(word)
-        sums, others = [], []
-        for words in counts:
-            places = np.array([number[word] for word in words], np.int64)
-            sums.append((known.prior + np.array(list(words.values()), float) @ logs[places]).tolist() if words else None)
-            others.append([] if whole else [(word, m) for word, m in words.items() if not held[number[word]]])
-        return sums, others
+            for i in np.flatnonzero(~held).tolist():
+                logs[i] = known.unseen(words[i])
+        sums = np.stack([np.bincount(piece, logs[:, i], len(number)) for i in range(len(known.langs))], 1)
+        has_words = np.bincount(piece, minlength=len(number)) > 0
+        others: dict[int, list[str]] = {}
+        if not whole:
+            for i in np.flatnonzero(~held).tolist():
+                others.setdefault(int(piece[i]), []).append(words[i])
+        has_others = np.zeros(len(number), bool)
+        has_others[list(others)] = True
+        totals, rest = [], []
+        for own in places:
+            totals.append((known.prior + sums[own].sum(0)).tolist() if has_words[own].any() else None)
+            rest.append(list(Counter(word for i in own[has_others[own]].tolist() for word in others[i]).items()))
+        return totals, rest
 
     scored = with_computed(docs.select(*kept, text), text, fields, lambda: compute).drop(text)
     if whole:
