@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.operators.runs import fold_run_ledger
-from candela.plans import load, upserts
+from candela.plans import load, upserts, warehouse
 from candela.plans.warehouse import Warehouse
 from candela.schemas import KEY
 from tests.fixtures import GOLDEN, candle_payload, hour, raw_df, responses_df
@@ -185,3 +185,17 @@ def test_table_setup_describes_keys_and_partitions(spark):
     assert raw["symbol"]["rows"] == stored
     assert {r["table_name"] for r in rows} >= {"raw_klines", "fact_price_ohlcv", "mart_coin_hourly",
                                                "mart_top_movers", "pipeline_runs"}
+
+
+def test_first_build_from_a_dated_table_shuffles_no_rows(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="candela-wh-"))
+    wh.setup()
+    load.import_raw(wh, raw_df(spark, GOLDEN + [("DDD", 30, 1, 2, 1, 2, 3)]))
+    shuffled = []
+    monkeypatch.setattr(warehouse, "_by_date", lambda rows: shuffled.append(rows) or rows)
+    assert upserts.refresh_fact(wh, None, RUN_TIME) == upserts.refresh_mart_hourly(wh, None, RUN_TIME) == len(GOLDEN) + 1
+    assert shuffled == []
+    for table in ("fact_price_ohlcv", "mart_coin_hourly"):
+        assert wh.read(table).count() == len(GOLDEN) + 1 and len(wh.stored_dates(table)) == 2
+        files = wh.read(table).select(F.input_file_name()).distinct().count()
+        assert files <= wh.read("raw_klines").select(F.input_file_name()).distinct().count()
