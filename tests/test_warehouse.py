@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from candela.operators import ranking
 from candela.operators.runs import fold_run_ledger
 from candela.plans import load, upserts, warehouse
 from candela.plans.warehouse import Warehouse
@@ -199,3 +200,21 @@ def test_first_build_from_a_dated_table_shuffles_no_rows(spark, monkeypatch):
         assert wh.read(table).count() == len(GOLDEN) + 1 and len(wh.stored_dates(table)) == 2
         files = wh.read(table).select(F.input_file_name()).distinct().count()
         assert files <= wh.read("raw_klines").select(F.input_file_name()).distinct().count()
+
+
+@pytest.mark.parametrize("rows", [7, ranking.SLICE_ROWS])
+def test_ranks_of_rows_placed_by_date_equal_the_joined_ranks(spark, monkeypatch, rows):
+    monkeypatch.setattr(ranking, "SLICE_ROWS", rows)
+    moves = [None, 0, 0, 1, -1, 2, 3, -3, 5, 8, -13, None, 0, 21]
+    made = [(f"S{i}", dt.datetime(2024, 1, 1 + i % 3, i % 2), dt.date(2024, 1, 1 + i % 3), moves[i * 5 % 14]) for i in range(60)]
+    made.append(("S60", dt.datetime(2024, 1, 9), dt.date(2024, 1, 9), 4))
+    df = spark.createDataFrame(made, "symbol string, open_time timestamp_ntz, open_date date, move int").withColumn("move", F.col("move").cast("decimal(28,4)"))
+    placed = ranking.rank_in_place(df, "move", "place", "open_date")
+    joined = ranking.rank_by_magnitude(df, "move", "place").select(placed.columns)
+    assert sorted(map(str, placed.collect())) == sorted(map(str, joined.collect()))
+
+
+def test_ranked_rows_move_once_before_they_are_written(spark):
+    df = spark.createDataFrame([("A", dt.datetime(2024, 1, 1), dt.date(2024, 1, 1), 1)], "symbol string, open_time timestamp_ntz, open_date date, move int")
+    plan = ranking.rank_in_place(df, "move", "place", "open_date")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(open_date" in plan
