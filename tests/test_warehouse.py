@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from candela.jobs import loads
 from candela.operators import ranking
 from candela.operators.runs import fold_run_ledger
 from candela.plans import load, upserts, warehouse
@@ -218,3 +219,12 @@ def test_ranked_rows_move_once_before_they_are_written(spark):
     df = spark.createDataFrame([("A", dt.datetime(2024, 1, 1), dt.date(2024, 1, 1), 1)], "symbol string, open_time timestamp_ntz, open_date date, move int")
     plan = ranking.rank_in_place(df, "move", "place", "open_date")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(open_date" in plan
+
+
+def test_repair_after_a_stop_counts_the_checks_once(spark, monkeypatch):
+    counted, refresh = [], load.refresh_quality_stats
+    monkeypatch.setattr(load, "refresh_quality_stats", lambda wh, dates=None: (counted.append(dates), refresh(wh, dates)))
+    folder = tempfile.mkdtemp(prefix="candela-repair-")
+    raw_df(spark, GOLDEN).write.parquet(f"{folder}/raw_klines.parquet")
+    assert loads.rebuild_after_stop(spark, folder).count() == len(GOLDEN)
+    assert counted == [None]
