@@ -3,7 +3,9 @@
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,3 +230,18 @@ def test_repair_after_a_stop_counts_the_checks_once(spark, monkeypatch):
     raw_df(spark, GOLDEN).write.parquet(f"{folder}/raw_klines.parquet")
     assert loads.rebuild_after_stop(spark, folder).count() == len(GOLDEN)
     assert counted == [None]
+
+
+def test_candles_are_stored_compactly_and_in_order_of_their_keys(spark):
+    rows = [(f"S{i * 7 % 10}", i // 10 % 24, 1, 2, 1, 1 + i % 3, i) for i in range(240)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="candela-wh-"))
+    wh.setup()
+    load.import_raw(wh, raw_df(spark, rows).repartition(5))
+    load.rebuild(wh, RUN_TIME)
+    for table in ["raw_klines", "fact_price_ohlcv", "mart_coin_hourly", "mart_top_movers"]:
+        files = list(Path(wh.path(table)).rglob("*.parquet"))
+        assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+        assert wh.read(table).count() == 240
+    for file in Path(wh.path("raw_klines")).rglob("*.parquet"):
+        keys = [tuple(row.values()) for row in pq.ParquetFile(file).read(KEY).to_pylist()]
+        assert keys == sorted(keys)
