@@ -245,3 +245,12 @@ def test_candles_are_stored_compactly_and_in_order_of_their_keys(spark):
     for file in Path(wh.path("raw_klines")).rglob("*.parquet"):
         keys = [tuple(row.values()) for row in pq.ParquetFile(file).read(KEY).to_pylist()]
         assert keys == sorted(keys)
+
+
+def test_landed_answers_are_stored_compactly(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="candela-wh-"))
+    wh.setup()
+    answers = responses_df(spark, [(1, "AAA", hour(1), 200, candle_payload([(hour(0), "1", "2", "1", "2", "5")]))])
+    load.fetch_and_land(wh, answers, lambda planned: planned.withColumn("end_time_ms", F.lit(None)).withColumn("as_of", F.lit(None)), run_id=1)
+    file, = Path(wh.path("kline_responses")).rglob("*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
