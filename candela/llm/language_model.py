@@ -33,6 +33,7 @@ CLASSES = 48
 HIDDEN = 24
 WINDOW = 16
 STREAMS = 256
+TOGETHER = 512
 CHUNK_WORDS = 1 << 18
 REPLICAS = 6
 REPLICA_WORDS = 5_000_000
@@ -70,7 +71,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 class Network:
@@ -87,71 +88,95 @@ class Network:
             "word": small(CLASSES, HIDDEN, CLASSES) * 0, "word_bias": np.log(mass / mass.sum(1, keepdims=True)).astype(np.float32),
         }
 
-    def step(self, state: np.ndarray, symbols: np.ndarray):
-        """The next state, and what backpropagation needs of this one."""
-        given, mixed = self.weights["input"][symbols], state @ self.weights["state"]
-        gates = sigmoid(given[:, : 2 * HIDDEN] + mixed[:, : 2 * HIDDEN])
-        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN :] + reset * mixed[:, 2 * HIDDEN :])
-        return new + keep * (state - new), (state, symbols, reset, keep, new, mixed[:, 2 * HIDDEN :])
+    def step(self, state: np.ndarray, given: np.ndarray):
+        """The next state from what the symbols bring in, and what backpropagation needs of it; each stream is a column."""
+        mixed = self.weights["state"].T @ state
+        gates = sigmoid(given[: 2 * HIDDEN] + mixed[: 2 * HIDDEN])
+        reset, keep, mixed = gates[:HIDDEN], gates[HIDDEN:], mixed[2 * HIDDEN :]
+        new = np.tanh(given[2 * HIDDEN :] + reset * mixed)
+        return new + keep * (state - new), (reset, keep, new, mixed)
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None):
-        """Log probabilities of the targets; with ``gradients``, also adds to them and returns the gradient of the states."""
+        """Log probabilities of the targets, one per column of ``states``.
+
+        With ``gradients``, also adds to them and returns the gradient of the states.
+        """
         w = self.weights
-        group, place = targets // CLASSES, targets % CLASSES
-        rows = np.arange(len(targets))
-
-        def pick(logits, at):
-            p = np.exp(logits - logits.max(1, keepdims=True))
-            p /= p.sum(1, keepdims=True)
-            logs = np.log(p[rows[: len(at)], at] + 1e-30)
-            p[rows[: len(at)], at] -= 1
-            return logs, p
-
-        logs, error = pick(states @ w["class"] + w["class_bias"], group)
-        back = None
+        group, place = np.divmod(targets, CLASSES)
+        order, columns = np.argsort(group, kind="stable"), np.arange(len(targets))
+        group, place, states = group[order], place[order], states[:, order]
+        ends = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+        members = [(g, slice(*ends[g : g + 2])) for g in range(CLASSES) if ends[g] < ends[g + 1]]
+
+        def pick(p, at):
+            p -= p.max(0)
+            np.exp(p, out=p)
+            p /= p.sum(0)
+            logs = np.log(p[at, columns] + 1e-30)
+            p[at, columns] -= 1
+            return logs
+
+        classes = w["class"].T @ states + w["class_bias"][:, None]
+        inner = np.empty_like(classes)
+        for g, at in members:
+            np.add(w["word"][g].T @ states[:, at], w["word_bias"][g][:, None], out=inner[:, at])
+        logs, back = np.empty(len(targets), classes.dtype), None
+        logs[order] = pick(classes, group) + pick(inner, place)
         if gradients is not None:
-            gradients["class"] += states.T @ error
-            gradients["class_bias"] += error.sum(0)
-            back = error @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        present, first = np.unique(group[order], return_index=True)
-        for g, at in zip(present.tolist(), np.split(order, first[1:])):
-            inner, error = pick(states[at] @ w["word"][g] + w["word_bias"][g], place[at])
-            logs[at] += inner
-            if gradients is not None:
-                gradients["word"][g] += states[at].T @ error
-                gradients["word_bias"][g] += error.sum(0)
-                back[at] += error @ w["word"][g].T
+            gradients["class"] += states @ classes.T
+            gradients["class_bias"] += classes.sum(1)
+            found, back = w["class"] @ classes, np.empty_like(states)
+            for g, at in members:
+                gradients["word"][g] += states[:, at] @ inner[:, at].T
+                gradients["word_bias"][g] += inner[:, at].sum(1)
+                found[:, at] += w["word"][g] @ inner[:, at]
+            back[:, order] = found
         return logs, back
 
     def gradients(self, state: np.ndarray, before: np.ndarray, targets: np.ndarray):
         """Backpropagation through one window (time by stream): loss, gradients, and the state to carry on."""
         w, total = self.weights, {k: np.zeros_like(v) for k, v in self.weights.items()}
-        states, saved = [], []
-        for symbols in before:
-            state = state * (symbols != 0)[:, None]  # symbol 0 ends a document, and the next starts afresh
-            started = symbols == 0
-            new, kept = self.step(state, symbols)
-            state = np.where(started[:, None], 0, new).astype(np.float32)
-            states.append(state)
-            saved.append((*kept, started))
-        logs, back = self.outputs(np.concatenate(states), targets.ravel(), total)
-        back, carried, inputs = back.reshape(len(before), -1, HIDDEN), 0, []
+        given = np.ascontiguousarray(w["input"][before].transpose(0, 2, 1))
+        alive = (before != 0).astype(given.dtype)  # symbol 0 ends a document, and the next starts afresh
+        states, saved = [state.T], []
+        for t in range(len(before)):
+            new, kept = self.step(states[-1], given[t])
+            states.append(new * alive[t])
+            saved.append(kept)
+        logs, back = self.outputs(np.concatenate(states[1:], 1), targets.ravel(), total)
+        back, carried = back.reshape(HIDDEN, *before.shape), 0
+        inputs = np.empty((*before.shape, 3 * HIDDEN), given.dtype)
         for t in range(len(before) - 1, -1, -1):
-            old, symbols, reset, keep, new, mixed, started = saved[t]
-            grad = (back[t] + carried) * ~started[:, None]
-            d_new = grad * (1 - keep) * (1 - new**2)
-            d_keep = grad * (old - new) * keep * (1 - keep)
-            d_reset = d_new * mixed * reset * (1 - reset)
-            d_mixed = np.concatenate([d_reset, d_keep, d_new * reset], 1)
-            inputs.append(np.concatenate([d_reset, d_keep, d_new], 1))
-            total["state"] += old.T @ d_mixed
-            carried = grad * keep + d_mixed @ w["state"].T
+            old, (reset, keep, new, mixed) = states[t], saved[t]
+            grad = (back[:, t] + carried) * alive[t]
+            kept = grad * keep
+            d_new = (grad - kept) * (1 - new * new)
+            d_keep = kept * (1 - keep) * (old - new)
+            d_mixed = d_new * reset
+            change = np.concatenate([d_mixed * mixed * (1 - reset), d_keep, d_new])
+            inputs[t] = change.T
+            change[2 * HIDDEN :] = d_mixed
+            total["state"] += old @ change.T
+            carried = kept + w["state"] @ change
         order = np.argsort(before, axis=None, kind="stable")
         present, first = np.unique(before.ravel()[order], return_index=True)
-        total["input"][present] = np.add.reduceat(np.concatenate(inputs[::-1])[order], first)
-        return -logs.sum(), total, state
+        total["input"][present] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
+        return -logs.sum(), total, states[-1].T
+
+    def adjust(self, name: str, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, turn: int, rate: float, words: int) -> None:
+        """One step of Adam.  All of it happens in place, since it goes over every weight for each window."""
+        gradient *= 0.1 / words
+        mean *= 0.9
+        mean += gradient
+        gradient *= gradient
+        square *= 0.99
+        square += gradient  # a hundredth of the squared mean gradient: 0.1 squared
+        np.sqrt(square, out=gradient)
+        gradient *= (1 - 0.99**turn) ** -0.5
+        gradient += 1e-6
+        np.divide(mean, gradient, out=gradient)
+        gradient *= rate / (1 - 0.9**turn)
+        self.weights[name] -= gradient
 
     def train(self, chunks, rate: float = 0.01) -> int:
         """One pass over chunks of symbols, each cut into parallel streams, with Adam; returns how many words were predicted."""
@@ -169,39 +194,41 @@ class Network:
                 places = starts[:wide] + np.arange(at, at + size)[:, None]
                 _, gradients, state = self.gradients(state[:wide], symbols[places], symbols[places + 1])
                 for name, gradient in gradients.items():
-                    gradient /= streams * WINDOW
-                    mean[name] += 0.1 * (gradient - mean[name])
-                    square[name] += 0.01 * (gradient**2 - square[name])
-                    self.weights[name] -= rate * mean[name] / (1 - 0.9**turn) / (np.sqrt(square[name] / (1 - 0.99**turn)) + 1e-6)
+                    self.adjust(name, gradient, mean[name], square[name], turn, rate, streams * WINDOW)
             words += count
         return words
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log probability of each text of symbols, with the state carried from its start to its end."""
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        lengths = np.array([len(texts[i]) for i in order])
-        table = np.zeros((int(lengths.max(initial=0)), len(texts)), np.int32)
-        for column, i in enumerate(order):
-            table[: len(texts[i]), column] = texts[i]
-        total, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-        active = np.searchsorted(-lengths, -np.arange(len(table)), "left")
+        order, result = sorted(range(len(texts)), key=lambda i: -len(texts[i])), np.zeros(len(texts))
+        for first in range(0, len(texts), TOGETHER):
+            some = order[first : first + TOGETHER]
+            result[some] = self.score_together([texts[i] for i in some])
+        return result
+
+    def score_together(self, texts: list[np.ndarray]) -> np.ndarray:
+        """``score`` for texts in order of length, the longest first."""
+        lengths = np.array([len(text) for text in texts])
+        table = np.zeros((int(lengths.max(initial=0)), len(texts)), np.uint16)
+        for column, text in enumerate(texts):
+            table[: len(text), column] = text
+        total, state = np.zeros(len(texts)), np.zeros((HIDDEN, len(texts)), np.float32)
+        active = np.searchsorted(-lengths, -np.arange(len(table)), "left").tolist()
         start = 0
         while start < len(table):
             end, size = start, 0
             states = []
-            while end < len(table) and size < 20_000:
-                n = int(active[end])
-                states.append(state[:n])
+            while end < len(table) and size < BLOCK:
+                n = active[end]
+                states.append(state[:, :n])
                 size += n
-                state = self.step(state[:n], table[end, :n])[0]
+                state = self.step(states[-1], np.ascontiguousarray(self.weights["input"][table[end, :n]].T))[0]
                 end += 1
-            columns = np.concatenate([np.arange(len(s)) for s in states])
-            targets = np.concatenate([table[start + i, : len(s)] for i, s in enumerate(states)])
-            total += np.bincount(columns, self.outputs(np.concatenate(states), targets)[0], len(texts))
+            columns = np.concatenate([np.arange(s.shape[1]) for s in states])
+            targets = np.concatenate([table[start + i, : s.shape[1]] for i, s in enumerate(states)])
+            total += np.bincount(columns, self.outputs(np.concatenate(states, 1), targets)[0], len(texts))
             start = end
-        result = np.zeros(len(texts))
-        result[order] = total
-        return result
+        return total
 
 
 def chunks_of(docs: DataFrame, text: str, numbers: dict[bytes, int]) -> DataFrame:

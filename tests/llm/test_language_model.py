@@ -63,3 +63,13 @@ def test_every_text_and_word_is_learned_from(spark):
 
     words = lm.Network(np.ones(100)).train([np.zeros(1, np.uint16), np.arange(50, dtype=np.uint16), np.arange(5000, dtype=np.uint16) % 90])
     assert words == 49 + 4999
+
+
+def test_texts_score_the_same_alone_and_in_groups(monkeypatch):
+    monkeypatch.setattr(lm, "TOGETHER", 3)
+    rng = np.random.default_rng(2)
+    net = lm.Network(np.ones(100))
+    net.weights = {k: rng.normal(0, 0.3, v.shape).astype(np.float32) for k, v in net.weights.items()}
+    texts = [rng.integers(0, 100, n).astype(np.int32) for n in (5, 1, 40, 7, 7, 2, 19)]
+    assert net.score(texts) == pytest.approx([net.score([text])[0] for text in texts], rel=1e-5)
+    assert len(net.score([])) == 0
